@@ -62,7 +62,8 @@ def time_brackets(source_times: DataFrame, targets: DataFrame, time_col: str = "
 def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
                      cells: DataFrame | None = None, time_col: str = "time",
                      extra_cell_cols: list[str] | None = None,
-                     source_times: DataFrame | None = None) -> DataFrame:
+                     source_times: DataFrame | None = None,
+                     keep_ends: bool = False) -> DataFrame:
     """Linear interpolation of ``columns`` per cell onto the target times.
 
     For a target ``t`` bracketed by consecutive source-axis times ``a < t <= b``
@@ -103,6 +104,7 @@ def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
     span = days_between("b", "a")
     offset = days_between(time_col, "a")
     out = []
+    ends = []
     for c in columns:
         point = F.when(is_src & F.col(c).isNotNull(), F.struct(F.col(time_col).alias("at"), F.col(c).alias("v")))
         prev = F.last(point, ignorenulls=True).over(forward)
@@ -110,9 +112,14 @@ def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
         va = F.when(prev["at"] == F.col("a"), prev["v"])
         vb = F.when(nxt["at"] == F.col("b"), nxt["v"])
         out.append(((vb - va) / span * offset + va).alias(c))
-    return (line.select(*CELL, time_col, "tag", *extra, *out)
+        if keep_ends:
+            ends += [va.alias(f"{c}__a"), vb.alias(f"{c}__b")]
+    if keep_ends:
+        ends += [(F.col(time_col) == F.col("a")).alias("at_a"), (F.col(time_col) == F.col("b")).alias("at_b")]
+    end_names = ([n for c in columns for n in (f"{c}__a", f"{c}__b")] + ["at_a", "at_b"]) if keep_ends else []
+    return (line.select(*CELL, time_col, "tag", *extra, *out, *ends)
             .filter(F.col("tag") != F.lit(_SOURCE))
-            .select(time_col, *CELL, *extra, *columns))
+            .select(time_col, *CELL, *extra, *columns, *end_names))
 
 
 def expected_time_axis(times: DataFrame, step: str, time_col: str = "time") -> DataFrame:

@@ -15,6 +15,8 @@ from gridspark.operators.clean import complete_cases
 from gridspark.operators.percentile import mask_missing, percentile_rank
 from gridspark.operators.temporal import interpolate_time
 from gridspark.plans import inputs
+from gridspark.session import new_work_dir
+from gridspark.sources.sinks import write_grid
 from gridspark.schema import (INDICATORS, KEY, LTD_MODEL_INDICATORS, OBS_VARS, SPEI_VARS,
                               USDM_MODEL_INDICATORS)
 
@@ -30,12 +32,12 @@ def spei_weekly_interpolated(spark: SparkSession, root: str, axis: str = "usdm")
 
 
 def obs_weekly_interpolated(spark: SparkSession, root: str, axis: str = "usdm",
-                            mask_first: bool = False) -> DataFrame:
+                            mask_first: bool = False, keep_ends: bool = False) -> DataFrame:
     """Observed indicators on the weekly dates; -999 blends in unless ``mask_first``."""
     obs = inputs.obs_grid(spark, root)
     if mask_first:
         obs = mask_missing(obs, OBS_VARS)
-    return interpolate_time(obs, _targets(spark, root, axis), OBS_VARS)
+    return interpolate_time(obs, _targets(spark, root, axis), OBS_VARS, keep_ends=keep_ends)
 
 
 def spei_weekly_percentiles(spark: SparkSession, root: str, axis: str = "usdm") -> DataFrame:
@@ -114,3 +116,15 @@ def monthly_indicator_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Percentiles of every indicator within its cell's monthly history, no interpolation."""
     grid = inputs.spei_grid(spark, root).join(inputs.obs_grid(spark, root), KEY, "full_outer")
     return percentile_rank(mask_missing(grid, INDICATORS), INDICATORS).select(*KEY, *INDICATORS)
+
+
+def usdm_weekly_features_table(spark: SparkSession, root: str, output: str | None = None,
+                               mask_first: bool = False) -> DataFrame:
+    """Write the weekly feature table (partitioned by year) and return it as read back.
+
+    Ranking and training both start from this table, so the interpolation,
+    ranking and joins run once per input rather than once per consumer.
+    """
+    path = output or new_work_dir(spark, "usdm_weekly_features")
+    write_grid(usdm_weekly_features(spark, root, mask_first), path)
+    return spark.read.parquet(path).select(*KEY, "USDM", "LTD", *INDICATORS)
