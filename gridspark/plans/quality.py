@@ -91,8 +91,9 @@ def _coverage(grid: DataFrame, columns: list[str]) -> DataFrame:
     n_cells = grid.select(*CELL).distinct().agg(F.count("*").alias("n_cells"))
     aggs = []
     for c in columns:
-        aggs += [F.sum((F.col(c).isNotNull() & (F.col(c) != F.lit(SENTINEL))).cast("bigint")).alias(f"{c}__v"),
-                 F.sum((F.col(c) == F.lit(SENTINEL)).cast("bigint")).alias(f"{c}__s")]
+        # count(when(...)) is 0, not NULL, for a month where every value is NULL.
+        aggs += [F.count(F.when(F.col(c).isNotNull() & (F.col(c) != F.lit(SENTINEL)), 1)).alias(f"{c}__v"),
+                 F.count(F.when(F.col(c) == F.lit(SENTINEL), 1)).alias(f"{c}__s")]
     per_time = grid.groupBy("time").agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(f"{c}__v").alias("n_valid"), F.col(f"{c}__s").alias("n_sentinel"))
