@@ -403,8 +403,7 @@ CELLS_NEVER_VALID = _with(SPEI_GRID_CTE, OBS_CLEAN_CTE, LTD_CLEAN_CTE, CURRENT_L
 CATALOG_CONFORMANCE = f"""
 WITH long AS (
   SELECT 'spei' AS dataset, variable, TRY_CAST(unnest(string_split(cells, ',')) AS DOUBLE) AS value FROM spei_tiles
-  UNION ALL SELECT 'obs', name, value FROM (UNPIVOT (SELECT {_cols(OBS, "CAST({c} AS DOUBLE) AS {c}")} FROM obs_grid)
-                                            ON {_cols(OBS)} INTO NAME name VALUE value)
+  UNION ALL {" UNION ALL ".join(f"SELECT 'obs', '{c}', CAST({c} AS DOUBLE) FROM obs_grid" for c in OBS)}
   UNION ALL SELECT 'usdm', 'USDM', CAST(USDM AS DOUBLE) FROM usdm_releases
   UNION ALL SELECT 'ltd', 'LTD', CAST(LTD AS DOUBLE) FROM ltd_grid),
 counts AS (
