@@ -63,7 +63,7 @@ def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
                      cells: DataFrame | None = None, time_col: str = "time",
                      extra_cell_cols: list[str] | None = None,
                      source_times: DataFrame | None = None,
-                     keep_ends: bool = False) -> DataFrame:
+                     keep_ends: bool = False, unique_keys: bool = False) -> DataFrame:
     """Linear interpolation of ``columns`` per cell onto the target times.
 
     For a target ``t`` bracketed by consecutive source-axis times ``a < t <= b``
@@ -73,12 +73,17 @@ def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
     not bridged.  The axis is the distinct times of the whole source.
 
     ``source`` may hold repeated identical rows, and rows that carry only
-    some of the columns (NULL elsewhere).  Output: one row per cell and
+    some of the columns (NULL elsewhere); they are folded into one row per
+    cell and time first, unless ``unique_keys`` promises there is one
+    already.  Each lookup is then one running aggregate of the whole source
+    row, whatever the number of columns.  Output: one row per cell and
     target (cells default to the distinct cells of ``source``), plus
     ``extra_cell_cols`` carried from ``cells``.
     """
     extra = extra_cell_cols or []
-    src = source.select(*CELL, time_col, *columns)
+    src = source.select(*CELL, time_col, *[F.col(c).cast("double").alias(c) for c in columns])
+    if not unique_keys:
+        src = src.groupBy(*CELL, time_col).agg(*[F.max(c).alias(c) for c in columns])
     brackets = time_brackets(source_times if source_times is not None else src, targets, time_col)
     if cells is None:
         cells = src.select(*CELL).distinct()
@@ -103,14 +108,15 @@ def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
     is_src = F.col("tag") == F.lit(_SOURCE)
     span = days_between("b", "a")
     offset = days_between(time_col, "a")
+    point = F.when(is_src, F.struct(F.col(time_col).alias("__at"), *[F.col(c) for c in columns]))
+    line = line.withColumn("__prev", F.last(point, ignorenulls=True).over(forward)) \
+        .withColumn("__next", F.last(point, ignorenulls=True).over(backward))
+    prev, nxt = F.col("__prev"), F.col("__next")
     out = []
     ends = []
     for c in columns:
-        point = F.when(is_src & F.col(c).isNotNull(), F.struct(F.col(time_col).alias("at"), F.col(c).alias("v")))
-        prev = F.last(point, ignorenulls=True).over(forward)
-        nxt = F.last(point, ignorenulls=True).over(backward)
-        va = F.when(prev["at"] == F.col("a"), prev["v"])
-        vb = F.when(nxt["at"] == F.col("b"), nxt["v"])
+        va = F.when(prev["__at"] == F.col("a"), prev[c])
+        vb = F.when(nxt["__at"] == F.col("b"), nxt[c])
         out.append(((vb - va) / span * offset + va).alias(c))
         if keep_ends:
             ends += [va.alias(f"{c}__a"), vb.alias(f"{c}__b")]

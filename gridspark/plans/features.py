@@ -37,7 +37,8 @@ def obs_weekly_interpolated(spark: SparkSession, root: str, axis: str = "usdm",
     obs = inputs.obs_grid(spark, root)
     if mask_first:
         obs = mask_missing(obs, OBS_VARS)
-    return interpolate_time(obs, _targets(spark, root, axis), OBS_VARS, keep_ends=keep_ends)
+    return interpolate_time(obs, _targets(spark, root, axis), OBS_VARS, keep_ends=keep_ends,
+                            unique_keys=True)
 
 
 def spei_weekly_percentiles(spark: SparkSession, root: str, axis: str = "usdm") -> DataFrame:

@@ -24,15 +24,19 @@ from gridspark.plans import features
 from gridspark.plans.grids import label_grid_template, pack_dense_grid, scatter_to_grid
 from gridspark.schema import KEY, LTD_MODEL_INDICATORS, USDM_MODEL_INDICATORS
 from gridspark.session import new_work_dir
-from gridspark.sources.sinks import materialize, write_grid
+from gridspark.sources.sinks import write_grid
 
 USDM_FEATURES = ["time_s", "lat", "lon", *USDM_MODEL_INDICATORS, "LTD"]
 LTD_FEATURES = ["time_s", "lat", "lon", *LTD_MODEL_INDICATORS]
 
 # Forest settings: 100 trees, Gini impurity, bootstrap rows, floor(sqrt(p))
-# features per split.  Depth and bins bound the cost of each tree level.
-FOREST = {"numTrees": 100, "maxDepth": 12, "maxBins": 64, "impurity": "gini",
-          "minInstancesPerNode": 1, "subsamplingRate": 1.0, "bootstrap": True}
+# features per split.  Depth and bins bound the cost of each tree level;
+# node ids are cached (and checkpointed every 10 levels) so deep levels do
+# not re-walk every tree, and a larger aggregation buffer lets one pass over
+# the rows grow more nodes at once.
+FOREST = {"numTrees": 100, "maxDepth": 10, "maxBins": 32, "impurity": "gini",
+          "minInstancesPerNode": 1, "subsamplingRate": 1.0, "bootstrap": True,
+          "cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 
 # Fitted models of this process, by (tables folder, model name): saved paths.
 _FITTED: dict[tuple[str, str], dict[str, str]] = {}

@@ -323,7 +323,8 @@ def refresh_obs_percentiles(spark: SparkSession, work: str) -> None:
         month_axis = obs.select("time").distinct()
         # The same checks as the batch cleaning: one member, no conflicting rows.
         cells, _ = clean_obs_grid(obs.filter(F.col("bucket").isin(buckets)).drop("bucket"), OBS_VARS)
-        weekly = interpolate_time(cells, spark.read.parquet(times), OBS_VARS, source_times=month_axis)
+        weekly = interpolate_time(cells, spark.read.parquet(times), OBS_VARS, source_times=month_axis,
+                                  unique_keys=True)
         ranked = percentile_rank(mask_missing(weekly, OBS_VARS), OBS_VARS).withColumn("bucket", _cell_bucket())
         stage = f"{work}/staging/refresh-{abs(hash(tuple(sorted(buckets))))}"
         ranked.write.mode("overwrite").parquet(stage)
