@@ -440,6 +440,12 @@ SELECT time, lat, lon, release, CAST(USDM AS INTEGER) AS USDM, CAST(previous_usd
 FROM p WHERE previous_release IS NOT NULL AND USDM IS DISTINCT FROM previous_usdm"""
 
 
+CLASS_PERCENTILE_PROFILE = _with(*WEEKLY_PCT_CTES, CURRENT_LABELS_CTE, LTD_CLEAN_CTE, FEATURES_CTE, TRAINING_CTE) \
+    + " UNION ALL ".join(f"""
+SELECT USDM, '{c}' AS feature, count(*) AS n_rows, avg({c}) AS mean_pct, quantile_disc({c}, 0.5) AS median_pct
+FROM train GROUP BY USDM""" for c in USDM_MODEL)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL text for every job whose result SQL states exactly."""
     return {
@@ -490,4 +496,5 @@ def oracle_queries() -> dict[str, str]:
         "catalog_conformance": CATALOG_CONFORMANCE,
         "grid_coordinate_axes": GRID_COORDINATE_AXES,
         "usdm_revision_stream": USDM_REVISION_STREAM,
+        "class_percentile_profile": CLASS_PERCENTILE_PROFILE,
     }
