@@ -80,7 +80,7 @@ def usdm_weekly_features(spark: SparkSession, root: str, mask_first: bool = Fals
 
 def usdm_training_frame(spark: SparkSession, root: str, mask_first: bool = False) -> DataFrame:
     """The drought-class model's rows: complete features plus time as epoch seconds."""
-    feats = usdm_weekly_features(spark, root, mask_first)
+    feats = usdm_weekly_features_table(spark, root, mask_first=mask_first)
     kept = complete_cases(feats, ["USDM", "LTD", *USDM_MODEL_INDICATORS])
     return kept.select(*KEY, epoch_seconds("time").alias("time_s"), "USDM",
                        *USDM_MODEL_INDICATORS, "LTD")
@@ -119,13 +119,24 @@ def monthly_indicator_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return percentile_rank(mask_missing(grid, INDICATORS), INDICATORS).select(*KEY, *INDICATORS)
 
 
+# Feature tables written by this process, by (tables folder, mask_first): their paths.
+_FEATURE_TABLES: dict[tuple[str, bool], str] = {}
+
+
 def usdm_weekly_features_table(spark: SparkSession, root: str, output: str | None = None,
                                mask_first: bool = False) -> DataFrame:
     """Write the weekly feature table (partitioned by year) and return it as read back.
 
-    Ranking and training both start from this table, so the interpolation,
-    ranking and joins run once per input rather than once per consumer.
+    The training frame and everything built on it (split, weights,
+    positions, profiles, forests) read this table, so interpolation,
+    ranking and joins run once per input folder rather than once per
+    consumer, and their lineage starts at the written files.
     """
-    path = output or new_work_dir(spark, "usdm_weekly_features")
-    write_grid(usdm_weekly_features(spark, root, mask_first), path)
+    key = (root, mask_first)
+    if output is None and key in _FEATURE_TABLES:
+        path = _FEATURE_TABLES[key]
+    else:
+        path = output or new_work_dir(spark, "usdm_weekly_features")
+        write_grid(usdm_weekly_features(spark, root, mask_first), path)
+        _FEATURE_TABLES[key] = path
     return spark.read.parquet(path).select(*KEY, "USDM", "LTD", *INDICATORS)
