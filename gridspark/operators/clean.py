@@ -12,10 +12,11 @@ from gridspark.sources.tables import nan_to_null
 def complete_cases(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with no NULL (or NaN) among ``columns`` (all columns by default)."""
     cols = columns if columns is not None else df.columns
+    types = dict(df.dtypes)  # one analysis of the plan, not one per column
     cond = None
     for c in cols:
         ok = F.col(c).isNotNull()
-        if dict(df.dtypes)[c] in ("double", "float"):
+        if types[c] in ("double", "float"):
             ok = ok & ~F.isnan(c)
         cond = ok if cond is None else cond & ok
     return df if cond is None else df.filter(cond)

@@ -87,17 +87,20 @@ def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
     brackets = time_brackets(source_times if source_times is not None else src, targets, time_col)
     if cells is None:
         cells = src.select(*CELL).distinct()
+    # One analysis each for the column types the placeholder columns need.
+    time_type = dict(source.dtypes)[time_col]
+    cell_types = dict(cells.dtypes) if extra else {}
     # brackets is calendar-sized, so broadcasting it is safe at any grid size.
     skeleton = cells.select(*CELL, *extra).crossJoin(F.broadcast(brackets)).select(
         *CELL, F.col("t").alias(time_col), "a", "b", "tag",
         *[F.lit(None).cast("double").alias(c) for c in columns], *extra)
     rows = src.select(
         *CELL, time_col,
-        F.lit(None).cast(skeleton.schema["a"].dataType).alias("a"),
-        F.lit(None).cast(skeleton.schema["b"].dataType).alias("b"),
+        F.lit(None).cast(time_type).alias("a"),
+        F.lit(None).cast(time_type).alias("b"),
         F.lit(_SOURCE).alias("tag"),
         *[F.col(c).cast("double").alias(c) for c in columns],
-        *[F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in extra])
+        *[F.lit(None).cast(cell_types[c]).alias(c) for c in extra])
     line = rows.unionByName(skeleton)
     # Both lookups are running aggregates (frames that only grow), which Spark
     # evaluates in one pass; the next value comes from the reversed order.

@@ -36,3 +36,10 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_path(df: DataFrame, name: str) -> str:
+    """Write ``df`` under a fresh folder of the checkpoint root; returns the folder."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return path
