@@ -312,6 +312,10 @@ OBS_WEEKLY_INTERPOLATED = _with(OBS_CLEAN_CTE, interpolation_cte("obs_w", "obs",
     + "SELECT * FROM obs_w"
 SPEI_WEEKLY_PERCENTILES = _with(*WEEKLY_PCT_CTES) + "SELECT * FROM spei_p"
 OBS_WEEKLY_PERCENTILES = _with(*WEEKLY_PCT_CTES) + "SELECT * FROM obs_p"
+# Exact percentiles of all 18 indicators; the approximate job's error bound holds with zero error.
+ALL_INDICATOR_PERCENTILES = _with(*WEEKLY_PCT_CTES) + f"""
+SELECT time, lat, lon, {_cols(SPEI, "s.{c}")}, {_cols(OBS, "o.{c}")}
+FROM spei_p s FULL OUTER JOIN obs_p o USING (time, lat, lon)"""
 OBS_WEEKLY_PERCENTILES_MASK_FIRST = _with(
     OBS_CLEAN_CTE, masked_cte("obs_m", "obs", OBS), interpolation_cte("obs_mw", "obs_m", "usdm_releases", OBS),
     percentile_cte("obs_mp", "obs_mw", OBS)) + "SELECT * FROM obs_mp"
@@ -479,6 +483,7 @@ def oracle_queries() -> dict[str, str]:
         "spei_weekly_percentiles": SPEI_WEEKLY_PERCENTILES,
         "obs_weekly_percentiles": OBS_WEEKLY_PERCENTILES,
         "obs_percentiles_incremental": OBS_WEEKLY_PERCENTILES,
+        "approx_indicator_percentiles": ALL_INDICATOR_PERCENTILES,
         "obs_weekly_percentiles_mask_first": OBS_WEEKLY_PERCENTILES_MASK_FIRST,
         "spei12_percentile_vs_class": SPEI12_PERCENTILE_VS_CLASS,
         "usdm_weekly_features": USDM_WEEKLY_FEATURES,
