@@ -63,6 +63,25 @@ def class_percentile_profile(spark: SparkSession, root: str) -> DataFrame:
                     F.col("median").alias("median_pct")))
 
 
+def usdm_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per model indicator and calendar year: complete training rows and their mean percentile.
+
+    Percentiles rank each cell against its whole record, so a year whose mean
+    stands far from the indicator's mean over all years marks a trend or a
+    level shift: a model scored on held-out late dates meets it, while a random
+    row holdout hides it.  ``shift`` is the year's mean minus that overall mean.
+    The rows are folded to one wide row per year (partial averages map-side)
+    before the small result is unpivoted.
+    """
+    frame = features.usdm_training_frame(spark, root)
+    wide = frame.groupBy(F.year("time").alias("year")).agg(
+        F.count("*").alias("n_rows"), *[F.avg(c).alias(c) for c in USDM_MODEL_INDICATORS])
+    long = wide.unpivot(["year", "n_rows"], USDM_MODEL_INDICATORS, "feature", "mean_pct")
+    per_feature = Window.partitionBy("feature")
+    overall = F.sum(F.col("n_rows") * F.col("mean_pct")).over(per_feature) / F.sum("n_rows").over(per_feature)
+    return long.select("feature", "year", "n_rows", "mean_pct", (F.col("mean_pct") - overall).alias("shift"))
+
+
 def sentinel_blend_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per observed indicator: weekly values interpolated from a -999 month,
     those equal to -999 (masked later) and the blended rest that survive masking.

@@ -449,6 +449,13 @@ CLASS_PERCENTILE_PROFILE = _with(*WEEKLY_PCT_CTES, CURRENT_LABELS_CTE, LTD_CLEAN
 SELECT USDM, '{c}' AS feature, count(*) AS n_rows, avg({c}) AS mean_pct, quantile_disc({c}, 0.5) AS median_pct
 FROM train GROUP BY USDM""" for c in USDM_MODEL)
 
+USDM_FEATURE_DRIFT = _with(*WEEKLY_PCT_CTES, CURRENT_LABELS_CTE, LTD_CLEAN_CTE, FEATURES_CTE, TRAINING_CTE) + """
+SELECT feature, year, n_rows, mean_pct,
+       mean_pct - sum(n_rows * mean_pct) OVER (PARTITION BY feature) / sum(n_rows) OVER (PARTITION BY feature) AS shift
+FROM (""" + " UNION ALL ".join(f"""
+SELECT '{c}' AS feature, CAST(year(time) AS INTEGER) AS year, count(*) AS n_rows, avg({c}) AS mean_pct
+FROM train GROUP BY year(time)""" for c in USDM_MODEL) + ")"
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL text for every job whose result SQL states exactly."""
@@ -502,4 +509,5 @@ def oracle_queries() -> dict[str, str]:
         "grid_coordinate_axes": GRID_COORDINATE_AXES,
         "usdm_revision_stream": USDM_REVISION_STREAM,
         "class_percentile_profile": CLASS_PERCENTILE_PROFILE,
+        "usdm_feature_drift": USDM_FEATURE_DRIFT,
     }
