@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from gridspark.plans import features, labels, layers
+from gridspark.plans import features, labels, layers, ranking
 
 
 def _plan(df) -> str:
@@ -29,3 +29,9 @@ def test_interpolation_and_ranking_share_one_partitioning_by_cell(spark, data_ro
     windows = plan.count("Window [")
     shuffles_by_cell = len(re.findall(r"Exchange hashpartitioning\(lat#\d+, lon#\d+", plan))
     assert windows >= 13 and shuffles_by_cell <= 2
+
+
+def test_ranking_rows_are_scaled_from_one_written_table(spark, data_root):
+    plan = _plan(ranking.ranking_frame(spark, f"{data_root}/sf0.001"))
+    assert "Window [" not in plan  # interpolation and ranking ran once, into the written rows
+    assert plan.count("Scan parquet") == 2  # the bounds and the rows read the same written table
