@@ -6,7 +6,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import chat, decontaminate, line_dedup, packing, simhash, toxicity, vectors
+from gridspark.llm import chat, decontaminate, licenses, line_dedup, packing, quality, shards, simhash, toxicity, vectors
+from gridspark.sources.sinks import materialize
 from gridspark.sources.tables import read_table
 
 
@@ -63,3 +64,26 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     s = toxicity.score_toxicity(docs, training_labels(docs, read_table(spark, root, "labels")))
     held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     return s.select("doc_id", held.alias("held_out"), "score", "predicted", "spans")
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, close in source, language and length."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        shards.position(F.col("source")).alias("source"), shards.position(F.col("lang")).alias("lang"), F.least(F.log1p(F.length(text)) / 20, F.lit(1.0)).alias("long"))
+    docs = materialize(docs, "sizes")
+    total = docs.agg(F.sum("size")).first()[0] or 8
+    s = shards.kd_shards(docs, ["source", "lang", "long"], "size", total / 8)
+    return s.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned outside the held-out fifth."""
+    labels = read_table(spark, root, "labels").where(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) != 0)
+    return quality.score_quality(read_table(spark, root, "documents"), labels)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License statements found in each document."""
+    return licenses.license_matches(read_table(spark, root, "documents"))
