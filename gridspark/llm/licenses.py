@@ -15,7 +15,12 @@ STATEMENTS = {
 def shingles(text: Column, words: int = 5) -> Column:
     """Hashes of the runs of five words; a shorter text is one run."""
     w = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda x: x != "")
-    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - words, F.lit(0))), lambda i: F.xxhash64(F.array_join(F.slice(w, i + 1, words), " ")))
+    return once(w, lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - words, F.lit(0))), lambda i: F.xxhash64(F.array_join(F.slice(w, i + 1, words), " "))))
+
+
+def once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, not for every element of an inner function."""
+    return F.transform(F.array(value), use)[0]
 
 
 def license_matches(docs: DataFrame, statements: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
@@ -33,7 +38,8 @@ def license_matches(docs: DataFrame, statements: dict[str, str] | None = None, l
     templates = spark.range(1).select(known).select("license", shingles(F.col("statement")).alias("want"))
     keys = templates.select("license", "want", F.explode("want").alias("one")).withColumn("band", F.xxhash64("one", F.lit(0)))
     span = max(len(s.split()) for s in (statements or STATEMENTS).values())
-    windows = docs.select("doc_id", shingles(F.col("text")).alias("all")).select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("all") - 1, F.lit(span)), lambda i: F.slice("all", i + 1, 2 * span))).alias("have"))
+    windows = docs.select("doc_id", F.explode(once(shingles(F.col("text")), lambda a: F.transform(
+        F.sequence(F.lit(0), F.size(a) - 1, F.lit(span)), lambda i: F.slice(a, i + 1, 2 * span)))).alias("have"))
     marked = windows.select("doc_id", "have", F.explode(F.array_distinct(F.transform("have", lambda x: F.xxhash64(x, F.lit(0))))).alias("band"))
     share = F.size(F.array_intersect("want", "have")) / F.size(F.array_distinct("want"))
     return marked.join(F.broadcast(keys), "band").select("doc_id", "license", share.alias("c")).groupBy("doc_id", "license").agg(F.max("c").alias("containment")).where(F.col("containment") >= least)
