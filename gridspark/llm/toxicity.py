@@ -18,7 +18,7 @@ def affixes(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) > n)]
 
 
-def learn_evidence(labelled: DataFrame, least: int = 4, ratio: float = 30.0, most: int = 200_000) -> dict[str, float]:
+def learn_evidence(labelled: DataFrame, least_share: float = 0.02, ratio: float = 30.0, most: int = 200_000) -> dict[str, float]:
     """Log odds of the affixes far more frequent in toxic documents (``most`` strongest at most)."""
     def count(batches):
         for b in batches:
@@ -31,7 +31,7 @@ def learn_evidence(labelled: DataFrame, least: int = 4, ratio: float = 30.0, mos
     counts = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "affix string, toxic int, n long").groupBy("affix").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("c"))
     odds = F.log((F.col("t") / bad) / ((F.col("c") + 0.5) / good))
-    return {r[0]: r[1] for r in counts.where((F.col("t") >= least) & (odds > math.log(ratio))).select("affix", odds.alias("o")).orderBy(F.desc("o"), "affix").limit(most).collect()}
+    return {r[0]: r[1] for r in counts.where((F.col("t") >= max(4, least_share * bad)) & (odds > math.log(ratio))).select("affix", odds.alias("o")).orderBy(F.desc("o"), "affix").limit(most).collect()}
 
 
 def token_evidence(text: str | None, evidence: dict[str, float]) -> list[tuple[int, int, int, float]]:
