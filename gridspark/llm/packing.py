@@ -1,6 +1,8 @@
 """Packing tokenized documents into training sequences under several limits at once."""
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -8,16 +10,24 @@ from pyspark.sql import DataFrame
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+STOP = re.compile(rb"(?<=[A-Za-z])([.,])(?=[ \n])")
+
 
 class WordCache:
     """Little-endian ids of whole texts; each distinct word is tokenized once."""
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
 
+    @staticmethod
+    def _words(text: bytes) -> list[bytes]:
+        # The tokenizer parts letters from marks and ignores case, so fewer distinct words
+        # give the same ids; only texts that may hold its control strings keep their case.
+        return STOP.sub(rb" \1", text if b"<|" in text else text.lower()).split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
+        split = [self._words((t or "").encode()) for t in texts]
         if len(self.known) > self.most:
             self.known.clear()
         new = list({w for words in split for w in words if w not in self.known})
