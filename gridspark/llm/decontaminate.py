@@ -4,6 +4,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ def words_of(text: str | None) -> list[bytes]:
 def build_index(docs: DataFrame, block_words: int = 400_000) -> DataFrame:
     """The index, written to the shared folder: one row per block of whole documents.
 
-    A block holds its sorted terms, each term's sorted word positions, and the
+    A block holds its terms, each term's sorted word positions, and the
     documents' first positions; one position is left free between documents.
     """
     def row(ids, starts, words):
-        terms, inverse = np.unique(np.array(words, object), return_inverse=True) if words else (np.empty(0, object), np.empty(0, int))
+        inverse, terms = pd.factorize(np.array(words, object))
         order = np.argsort(inverse, kind="stable")
         doc = np.searchsorted(starts, np.arange(len(words)), side="right") - 1
         at = (np.arange(len(words)) + doc).astype("<i4")[order]
