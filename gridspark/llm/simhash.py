@@ -16,19 +16,21 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     if not words:
         return 0
     n = max(1, len(words) - shingle + 1)
-    h = np.fromiter((xxhash.xxh64_intdigest(b" ".join(words[i:i + shingle]), 42) for i in range(n)), "<u8", n)
-    ones = np.unpackbits(h.view(np.uint8).reshape(n, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    digest = xxhash.xxh64_intdigest
+    h = np.fromiter((digest(b" ".join(words[i:i + shingle]), 42) for i in range(n)), "<u8", n)
+    ones = sum(np.unpackbits(h[i:i + 65536].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+               for i in range(0, n, 65536))
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def close_pairs(fps: np.ndarray, shift: int, radius: int) -> np.ndarray:
-    """Positions i with fps[i] and fps[i + shift] at most ``radius`` bits apart.
+def close_rows(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
+    """Positions i with left[i] and right[i] at most ``radius`` bits apart.
 
     Bit planes are compared eight rows a byte; carry-save counters start so
     that they overflow just beyond the radius, and the block is abandoned once
     every row has overflowed.
     """
-    x = fps[:-shift] ^ fps[shift:]
+    x = left ^ right
     planes = np.packbits(np.unpackbits(x.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").T, axis=1)
     width = max(1, radius.bit_length())
     start = 2 ** width - 1 - radius
@@ -43,6 +45,30 @@ def close_pairs(fps: np.ndarray, shift: int, radius: int) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(~over, count=len(x)))
 
 
+def group_blocks(block: np.ndarray, fps: np.ndarray, radius: int) -> np.ndarray:
+    """For each row, the smallest position of its group among the rows of its block.
+
+    ``block`` is sorted. Step s compares every row with the one s places on, in
+    all blocks at once; blocks that have become one group take no further part.
+    """
+    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+    sizes = np.diff(np.r_[starts, len(block)])
+    first, end = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
+    labels, live = np.arange(len(block)), np.arange(len(block))
+    step = 1
+    while len(live := live[live + step < end[live]]):
+        for lo in range(0, len(live), 1 << 16):
+            i = live[lo:lo + (1 << 16)]
+            i = i[close_rows(fps[i], fps[i + step], radius)]
+            if len(i):
+                labels = merge_labels(labels, i, i + step)
+        if step & (step - 1) == 0:
+            whole = np.logical_and.reduceat(labels == first, starts)
+            live = live[~np.repeat(whole, sizes)[live]]
+        step += 1
+    return labels
+
+
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the groups of each pair (a, b); a group's label is its smallest position."""
     while True:
@@ -59,31 +85,21 @@ def _link_blocks(radius: int):
         held = None
 
         def edges(t):
-            block, fps, ids = (t[c].to_numpy(zero_copy_only=False) for c in ("block", "fp", "node"))
-            cuts = np.flatnonzero(np.diff(block)) + 1
-            for lo, hi in zip([0, *cuts], [*cuts, len(block)]):
-                if hi - lo < 2:
-                    continue
-                f, labels = fps[lo:hi].astype(np.int64).view(np.uint64), np.arange(hi - lo)
-                for shift in range(1, hi - lo):
-                    i = close_pairs(f, shift, radius)
-                    if len(i):
-                        labels = merge_labels(labels, i, i + shift)
-                        if not labels.any():
-                            break
-                far = np.flatnonzero(labels != np.arange(hi - lo))
-                if len(far):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[lo:hi][far]), pa.array(ids[lo:hi][labels[far]])], ["a", "b"])
+            block, fps, ids = (t[c].to_numpy() for c in ("block", "fp", "node"))
+            labels = group_blocks(block, fps.astype(np.int64).view(np.uint64), radius)
+            far = np.flatnonzero(labels != np.arange(len(labels)))
+            return pa.RecordBatch.from_arrays([pa.array(ids[far]), pa.array(ids[labels[far]])], ["a", "b"])
 
         for batch in batches:
             t = pa.Table.from_batches([batch])
             t = t if held is None else pa.concat_tables([held, t]).combine_chunks()
             block = t["block"].to_numpy()
             cut = int(np.searchsorted(block, block[-1])) if len(block) else 0
-            yield from edges(t.slice(0, cut)) if cut else ()
+            if cut:
+                yield edges(t.slice(0, cut))
             held = t.slice(cut)
         if held is not None and len(held):
-            yield from edges(held)
+            yield edges(held)
     return link
 
 
@@ -107,13 +123,15 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = now
 
 
-def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3) -> DataFrame:
+def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, crowd: int = 2000) -> DataFrame:
     """doc_id, fp and component_id (smallest doc_id reachable by links of at most ``radius`` bits).
 
     Null, empty and repeated texts have equal fingerprints and so share a
     group. Equal fingerprints are compared once. Two fingerprints within the
     radius agree in one of radius + 1 blocks of bits, so only rows that share
-    a block are compared.
+    a block are compared. Of a block value shared by more than ``crowd``
+    fingerprints, only rows that also agree in one of radius + 1 fields of the
+    other bits are: by the same argument no link is lost.
     """
     def prints(batches):
         for b in batches:
@@ -122,10 +140,21 @@ def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3) -> DataFr
 
     fps = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, fp long"), "fingerprints")
     nodes = materialize(fps.groupBy("fp").agg(F.min("doc_id").alias("node")), "nodes")
-    width = 64 // (radius + 1)
-    blocks = F.explode(F.array(*[F.shiftrightunsigned("fp", k * width).bitwiseAND(2 ** width - 1) + F.lit(k << width)
-                                 for k in range(radius + 1)]))
-    keyed = nodes.select("node", "fp", blocks.alias("block")).repartition("block").sortWithinPartitions("block")
+    width = min(24, 64 // (radius + 1))
+    narrow = min(24, (64 - width) // (radius + 1))
+
+    def field(value, k: int, start: int, size: int):
+        return F.shiftrightunsigned(value, start + k * size).bitwiseAND(2 ** size - 1) + F.lit(k << size)
+
+    # Each block of bits, with the fingerprint rotated so that the block comes lowest.
+    turned = [F.shiftrightunsigned("fp", k * width).bitwiseOR(F.shiftleft("fp", 64 - k * width)) for k in range(radius + 1)]
+    keyed = nodes.select("node", "fp", F.explode(F.array(*[F.struct(field("fp", k, 0, width).alias("block"), t.alias("turned")) for k, t in enumerate(turned)])).alias("b"))
+    crowded = keyed.groupBy("b.block").count().where(F.col("count") > crowd).select(F.col("block").alias("full"))
+    keyed = keyed.join(F.broadcast(crowded), F.col("b.block") == F.col("full"), "left")
+    second = F.array(*[field("b.turned", k, width, narrow) + 1 for k in range(radius + 1)])
+    second = F.explode(F.when(F.col("full").isNull(), F.array(F.lit(0).cast("long"))).otherwise(second))
+    keyed = keyed.select("node", "fp", F.col("b.block").alias("block"), second.alias("second"))
+    keyed = keyed.select("node", "fp", (F.shiftleft("block", 32) + F.col("second")).alias("block")).repartition("block").sortWithinPartitions("block")
     parts = connected(keyed.mapInArrow(_link_blocks(radius), "a long, b long"))
     named = nodes.join(parts, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return fps.join(named, "fp").select("doc_id", "fp", "component_id")

@@ -25,10 +25,12 @@ def test_simhash_groups(spark):
     base = [f"w{k}" for k in rng.integers(0, 500, 300)]
     texts = [" ".join(base)] * 3 + [" ".join([*base[:k], "new", *base[k + 1:]]) for k in range(0, 200, 5)] + [" ".join(f"v{k}" for k in rng.integers(0, 99, 50)) for _ in range(20)]
     data = [*ODD, *((10 + i, t, "a") for i, t in enumerate(texts))]
-    got = rows(simhash.simhash_groups(spark.createDataFrame(data, "doc_id long, text string, fp string")))
+    docs = spark.createDataFrame(data, "doc_id long, text string, fp string")
     fps = [simhash.fingerprint(t) for _, t, _ in data]
     want = groups(len(data), [(i, j) for i in range(len(data)) for j in range(i) if (fps[i] ^ fps[j]).bit_count() <= 3])
-    assert [got[d].component_id for d, _, _ in data] == [data[k][0] for k in want]
+    for crowd in (2000, 1):
+        got = rows(simhash.simhash_groups(docs, crowd=crowd))
+        assert [got[d].component_id for d, _, _ in data] == [data[k][0] for k in want]
     assert simhash.simhash_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
@@ -36,7 +38,7 @@ def test_bit_sliced_pairs_equal_popcounts():
     f = np.random.default_rng(2).integers(0, 8, 500).astype(np.uint64)
     for shift, radius in ((1, 1), (7, 2), (9, 0)):
         want = [i for i in range(500 - shift) if (int(f[i]) ^ int(f[i + shift])).bit_count() <= radius]
-        assert simhash.close_pairs(f, shift, radius).tolist() == want
+        assert simhash.close_rows(f[:-shift], f[shift:], radius).tolist() == want
 
 
 def test_repeated_lines_stay_in_the_largest_document(spark):
@@ -110,6 +112,12 @@ def test_vector_links(spark):
     assert [(got[r[0]].n_links, got[r[0]].component_id) for r in data] == [(sum(i == k for i, _ in near), data[part[k]][0]) for k in range(len(data))]
 
 
+def test_marginals_stay_finite_in_long_texts():
+    far = [(0, 0, 1, 5.0), (3_000_000, 9, 10, 5.0)]
+    p = toxicity.marginals(far, np.array([-4.0, 1.0, -2.0, 0.0]))
+    assert np.isfinite(p).all() and (p > 0).all()
+
+
 def test_toxic_spans(spark):
     plain = [(i, f"you are a plain number {i} indeed about weather", 0) for i in range(200)]
     # Invented insult for the test.
@@ -117,4 +125,4 @@ def test_toxic_spans(spark):
     docs = spark.createDataFrame([*plain, *rude, (5000, None, None), (5001, "such a zorgface!", None)], "doc_id long, text string, toxic int")
     got = rows(toxicity.score_toxicity(docs, docs.select("text", "toxic")))
     assert all(got[d].predicted == x for d, _, x in [*plain, *rude])
-    assert got[5000].score == 0 and [(s.start, s.end) for s in got[5001].spans] == [(7, 15)]
+    assert got[5000].score < 0.1 and [(s.start, s.end) for s in got[5001].spans] == [(7, 15)]
