@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.llm.quality import fit_logistic, predict
+
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -51,9 +53,10 @@ def marginals(tokens: list[tuple], weights: np.ndarray) -> np.ndarray:
     """
     stay = np.exp(np.array([[0.0, weights[2]], [weights[3], 0.0]]))
     plain = stay * np.exp([0.0, weights[0]])
+    plain = plain / np.linalg.eigvals(plain).real.max()  # high powers neither vanish nor overflow
     steps, before = [], 0
     for i, _, _, e in tokens:
-        step = np.linalg.matrix_power(plain / plain.sum(), i - before) @ (stay * np.exp([0.0, min(30.0, weights[0] + weights[1] * e)]))
+        step = np.linalg.matrix_power(plain, i - before) @ (stay * np.exp([0.0, min(30.0, weights[0] + weights[1] * e)]))
         steps.append(step / step.sum())
         before = i + 1
     forward, backward = [np.array([1.0, 0.0])], [np.ones(2)]
@@ -93,14 +96,22 @@ def fit_field(sequences: list[np.ndarray], tags: list[np.ndarray], rounds: int =
     return w
 
 
+def summary(text: str | None, tokens: list[tuple], p: np.ndarray) -> list[float]:
+    """What a document's marginals add up to: expected toxic tokens, their evidence, and their share of the text."""
+    toxic = float(p.sum())
+    return [np.log1p(toxic), np.log1p(sum(q * t[3] for q, t in zip(p, tokens))), np.log1p(5000 * toxic / (len(text or "") + 100))]
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, sequences: int = 80) -> DataFrame:
     """doc_id, score, predicted and the character spans tagged toxic, for every document.
 
     ``labelled`` has text and toxic. At most about ``sample`` of its rows,
     chosen by a hash of the text, give the evidence, and ``sequences`` of those
     the tagged tokens: in toxic documents, tokens with evidence are toxic. A
-    document's score is the chance that any of its tokens is toxic; texts without
-    evidence, null and empty ones included, score 0.
+    document's marginals are summed up, and a logistic curve fitted on the same
+    sample turns the sums into its score, so that one doubtful word in a long
+    text doesn't condemn it. Texts without evidence, null and empty ones
+    included, share the lowest score; without labels of both kinds all score 0.
     """
     labelled = labelled.where("toxic is not null")
     share = min(1.0, sample / max(1, labelled.count()))
@@ -117,15 +128,26 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, s
             ys.append(((x > 0) & (toxic == 1)).astype(float))
     model = docs.sparkSession.sparkContext.broadcast((evidence, fit_field(xs, ys)))
 
+    def tagged(text):
+        found = token_evidence(text, model.value[0])
+        return found, marginals(found, model.value[1]) if found else np.zeros(0)
+
+    def sums(batches):
+        for b in batches:
+            x = [summary(t, *tagged(t)) for t in b["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), b["toxic"]], ["x", "toxic"])
+    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(sums, "x array<double>, toxic int").collect()
+    y = np.array([r.toxic for r in known])
+    curve = fit_logistic(np.array([r.x for r in known]), y) if len(set(y)) == 2 else None
+
     def score(batches):
-        words, weights = model.value
         for b in batches:
-            scores, spans = [], []
+            x, spans = [], []
             for t in b["text"].to_pylist():
-                found = token_evidence(t, words)
-                p = marginals(found, weights) if found else np.zeros(0)
-                scores.append(float(1 - np.prod(1 - np.minimum(p, 1 - 1e-9))) if len(p) else 0.0)
+                found, p = tagged(t)
+                x.append(summary(t, found, p))
                 spans.append([{"start": s, "end": e} for (_, s, e, _), q in zip(found, p) if q >= 0.5])
+            scores = predict(np.array(x).reshape(-1, 3), curve) if curve is not None else np.zeros(len(x))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(scores, pa.float64()), pa.array(spans, kind)], ["doc_id", "score", "spans"])
     out = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double, spans array<struct<start:int,end:int>>")
