@@ -41,18 +41,27 @@ def key_hash(seed: int, key: list[str] = KEY) -> Column:
 
 
 def holdout(df: DataFrame, fraction: float = 0.2, seed: int = 1337, key: list[str] = KEY,
-            flag: str = "holdout", hash_buckets: int = 1024) -> DataFrame:
+            flag: str = "holdout") -> DataFrame:
     """Flag exactly ``round(fraction * n)`` rows (halves to even), chosen by seeded hash order.
 
-    The choice depends only on the seed and the key, never on partitioning.
-    Rows are ordered by a hash of (seed, key), ties by the key, and the first
-    ones are held out.  Hash buckets are uniform, so no bucket is skewed.
+    The choice depends only on the seed and the (unique) key, never on
+    partitioning.  Rows are ordered by a hash of (seed, key), ties by the key,
+    and the first ones are held out.  Two histograms of the hash's leading bits
+    find the 24-bit prefix where the cut falls; only its rows are sorted, and
+    every other row is flagged by comparison, without a shuffle.
     """
-    h = key_hash(seed, key)
-    bits = max(1, (hash_buckets - 1).bit_length())
-    ordered = df.withColumn("__h", h)
-    positioned = with_row_index(ordered, ["__h", *key], F.shiftright("__h", 63 - bits), "__pos")
-    total = df.agg(F.bround(F.count("*") * F.lit(fraction)).cast("bigint").alias("__k"))
-    return (positioned.crossJoin(F.broadcast(total))
-            .withColumn(flag, F.col("__pos") < F.col("__k"))
-            .drop("__h", "__pos", "__k"))
+    hashes = df.select(key_hash(seed, key).alias("h"), *key)
+    cut = hashes.agg(F.lit(0).cast("bigint").alias("prefix"),
+                     F.bround(F.count("*") * F.lit(fraction)).cast("bigint").alias("need"))
+    for shift in (51, 39):
+        inside = hashes.join(F.broadcast(cut), F.shiftright("h", shift + 12) == F.col("prefix"))
+        bins = inside.groupBy(F.shiftright("h", shift).alias("bin"), "need").agg(F.count("*").alias("n"))
+        bins = bins.withColumn("upto", F.sum("n").over(Window.orderBy("bin"))).filter("upto >= need")
+        first = F.min_by(F.struct("bin", (F.col("need") - F.col("upto") + F.col("n")).alias("need")), "bin")
+        cut = bins.agg(first.alias("b")).select(F.col("b.bin").alias("prefix"), "b.need")
+    last = hashes.join(F.broadcast(cut), F.shiftright("h", 39) == F.col("prefix"))
+    last = last.withColumn("rn", F.row_number().over(Window.orderBy("h", *key))).filter("rn <= need")
+    last = last.agg(F.max(F.struct("h", *key)).alias("__last"))
+    here = F.struct(key_hash(seed, key).alias("h"), *key)
+    return (df.crossJoin(F.broadcast(last))
+            .withColumn(flag, F.coalesce(here <= F.col("__last"), F.lit(False))).drop("__last"))

@@ -132,7 +132,11 @@ def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
 
 
 def expected_time_axis(times: DataFrame, step: str, time_col: str = "time") -> DataFrame:
-    """The regular axis from the smallest to the greatest time: monthly or every 7 days."""
+    """The regular axis from the smallest to the greatest time: each first of a month, or every 7 days."""
     bounds = times.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
-    interval = F.expr("INTERVAL 1 MONTH") if step == "month" else F.expr("INTERVAL 7 DAYS")
-    return bounds.select(F.explode(F.sequence("lo", "hi", interval)).alias(time_col))
+    if step == "month":
+        first = F.trunc(F.col("lo").cast("date"), "month").cast("timestamp_ntz")
+        axis = F.sequence(first, "hi", F.expr("INTERVAL 1 MONTH"))
+    else:
+        axis = F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))
+    return bounds.select("lo", F.explode(axis).alias(time_col)).where(F.col(time_col) >= F.col("lo")).select(time_col)

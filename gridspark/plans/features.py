@@ -119,8 +119,8 @@ def monthly_indicator_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return percentile_rank(mask_missing(grid, INDICATORS), INDICATORS).select(*KEY, *INDICATORS)
 
 
-# Feature tables written by this process, by (tables folder, mask_first): their paths.
-_FEATURE_TABLES: dict[tuple[str, bool], str] = {}
+# Feature tables written by this process, by (tables folder, its version, mask_first): their paths.
+_FEATURE_TABLES: dict[tuple[str, int, bool], str] = {}
 
 
 def usdm_weekly_features_table(spark: SparkSession, root: str, output: str | None = None,
@@ -132,7 +132,7 @@ def usdm_weekly_features_table(spark: SparkSession, root: str, output: str | Non
     ranking and joins run once per input folder rather than once per
     consumer, and their lineage starts at the written files.
     """
-    key = (root, mask_first)
+    key = (root, inputs.version(spark, root), mask_first)
     if output is None and key in _FEATURE_TABLES:
         path = _FEATURE_TABLES[key]
     else:

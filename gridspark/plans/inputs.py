@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from gridspark.operators.clean import clean_ltd_grid, clean_obs_grid
 from gridspark.operators.labels import current_labels
 from gridspark.schema import CELL, OBS_VARS, SPEI_VARS
-from gridspark.sources.tables import read_table
+from gridspark.sources.tables import files_version, read_table
 from gridspark.sources.tiles import flatten_tiles, parse_tiles, pivot_variables
 
 
+def version(spark: SparkSession, root: str) -> int:
+    """Changes with the files of the grid tables, so that tables derived from old ones are not reused."""
+    return files_version(spark, root, ("spei_tiles", "obs_grid", "usdm_releases", "ltd_grid"))
+
+
 def releases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "usdm_releases")
 

@@ -102,7 +102,7 @@ def usdm_map_layers_all_weeks(spark: SparkSession, root: str, output: str | None
 def usdm_predicted_map_layer(spark: SparkSession, root: str, date: str = DEFAULT_MAP_DATE) -> DataFrame:
     """Predicted classes of one week as styled cells with edges."""
     from gridspark.plans import models
-    grid = models.usdm_prediction_grid(spark, root)
+    grid = models.written_predictions(spark, root, date)
     return map_layer(grid, grid, grid.select("time").distinct(), date)
 
 
@@ -110,8 +110,7 @@ def map_agreement_for_date(spark: SparkSession, root: str, date: str = DEFAULT_M
     """Observed against predicted class, cell by cell, for one week of the map."""
     observed = usdm_observed_map_layer(spark, root, date).select(*KEY, F.col("USDM").alias("observed"))
     from gridspark.plans import models
-    day = F.to_timestamp_ntz(F.lit(date))
-    predicted = models.usdm_prediction_grid(spark, root).filter(F.col("time") == day) \
+    predicted = models.written_predictions(spark, root, date) \
         .select(*KEY, F.col("USDM").alias("predicted"))
     both = observed.join(predicted, KEY).filter(F.col("observed").isNotNull() & F.col("predicted").isNotNull())
     return both.groupBy("observed", "predicted").agg(F.count("*").alias("n"))

@@ -18,28 +18,27 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridspark.operators.ordering import holdout, with_row_index
+from gridspark.operators.ordering import holdout, key_hash, with_row_index
 from gridspark.operators.stats import balanced_weights, classification_report
-from gridspark.plans import features
+from gridspark.plans import features, inputs
 from gridspark.plans.grids import label_grid_template, pack_dense_grid, scatter_to_grid
 from gridspark.schema import KEY, LTD_MODEL_INDICATORS, USDM_MODEL_INDICATORS
-from gridspark.session import new_work_dir
-from gridspark.sources.sinks import write_grid
+from gridspark.session import new_work_dir, work_dir
+from gridspark.sources.sinks import write_grid, write_table
 
 USDM_FEATURES = ["time_s", "lat", "lon", *USDM_MODEL_INDICATORS, "LTD"]
 LTD_FEATURES = ["time_s", "lat", "lon", *LTD_MODEL_INDICATORS]
 
 # Forest settings: 100 trees, Gini impurity, bootstrap rows, floor(sqrt(p))
-# features per split.  Depth and bins bound the cost of each tree level;
-# node ids are cached (and checkpointed every 10 levels) so deep levels do
+# features per split, trees as deep as the learner allows.  Node ids are cached (and checkpointed every 10 levels) so deep levels do
 # not re-walk every tree, and a larger aggregation buffer lets one pass over
 # the rows grow more nodes at once.
-FOREST = {"numTrees": 100, "maxDepth": 10, "maxBins": 32, "impurity": "gini",
+FOREST = {"numTrees": 100, "maxDepth": 30, "maxBins": 32, "impurity": "gini",
           "minInstancesPerNode": 1, "subsamplingRate": 1.0, "bootstrap": True,
           "cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 
-# Fitted models of this process, by (tables folder, model name): saved paths.
-_FITTED: dict[tuple[str, str], dict[str, str]] = {}
+# Fitted models of this process, by (tables folder, its version, model name): saved paths.
+_FITTED: dict[tuple[str, int, str], dict[str, str]] = {}
 
 
 def usdm_holdout_split(spark: SparkSession, root: str, seed: int = 1337) -> DataFrame:
@@ -57,11 +56,11 @@ def usdm_class_weights(spark: SparkSession, root: str, seed: int = 1337) -> Data
 def training_row_positions(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive 0-based positions of the training rows in key order.
 
-    Positions come from per-week counts (one row per week) and a row number
-    within each week, so no task sees more than one week of rows.
+    Positions come from the row counts of each week's latitudes and a row number
+    within each, so no task sees more than one line of cells.
     """
     frame = features.usdm_training_frame(spark, root).select(*KEY)
-    return with_row_index(frame, KEY, F.col("time"), "position").select(*KEY, "position")
+    return with_row_index(frame, KEY, F.struct("time", "lat"), "position").select(*KEY, "position")
 
 
 def class_index(train: DataFrame, label: str) -> DataFrame:
@@ -100,8 +99,12 @@ def predict(model: PipelineModel, idx: DataFrame, df: DataFrame, out: str = "pre
 
 
 def _fitted(spark: SparkSession, root: str, name: str, frame_fn, feature_cols, label,
-            train_filter=None, seed: int = 42) -> dict[str, str]:
-    key = (root, name)
+            train_filter=None, seed: int = 42, max_rows: int = 30_000) -> dict[str, str]:
+    """Fit a forest on at most about ``max_rows`` training rows, chosen by a hash of the key, and save it.
+
+    Full-depth trees grow with their training rows; reports and predictions cover every row.
+    """
+    key = (root, inputs.version(spark, root), name)
     if key in _FITTED:
         return _FITTED[key]
     work = new_work_dir(spark, name)
@@ -110,6 +113,9 @@ def _fitted(spark: SparkSession, root: str, name: str, frame_fn, feature_cols, l
     split.write.mode("overwrite").parquet(frame_path)
     frame = spark.read.parquet(frame_path)
     train = frame.filter(train_filter) if train_filter is not None else frame.filter(~F.col("holdout"))
+    n = train.count()
+    if n > max_rows:
+        train = train.filter(key_hash(seed) < int(max_rows / n * 2 ** 63))
     model, idx = fit_forest(train, feature_cols, label, seed)
     model.write().overwrite().save(f"{work}/model")
     idx.write.mode("overwrite").parquet(f"{work}/classes")
@@ -126,9 +132,16 @@ def _usdm_model(spark: SparkSession, root: str) -> dict[str, str]:
     return _fitted(spark, root, "usdm_forest", features.usdm_training_frame, USDM_FEATURES, "USDM")
 
 
-def usdm_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Holdout report of the drought-class forest (trained on the other 80% of rows)."""
-    frame, model, idx = _load(spark, _usdm_model(spark, root))
+def usdm_classifier(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Train the drought-class forest, write its results and return the holdout report.
+
+    The run leaves the fitted model, the report over all rows beside it
+    (``full_report``) and the prediction grid at ``output``.
+    """
+    paths = _usdm_model(spark, root)
+    usdm_prediction_grid(spark, root, output)
+    write_table(usdm_full_report(spark, root), f"{paths['work']}/full_report")
+    frame, model, idx = _load(spark, paths)
     scored = predict(model, idx, frame.filter(F.col("holdout")))
     return classification_report(scored, "USDM", "prediction")
 
@@ -139,25 +152,36 @@ def usdm_full_report(spark: SparkSession, root: str) -> DataFrame:
     return classification_report(predict(model, idx, frame), "USDM", "prediction")
 
 
-def usdm_prediction_grid(spark: SparkSession, root: str) -> DataFrame:
+def usdm_prediction_grid(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Predicted classes on the full weekly label grid, written partitioned by year.
 
-    The grid is NULL wherever no complete feature row exists.  Output is
-    replaced on every run.
+    The grid is NULL wherever no complete feature row exists.  Every run
+    replaces the grid at ``output``, by default one folder per tables folder
+    under the checkpoint root.
     """
     paths = _usdm_model(spark, root)
-    out = f"{paths['work']}/prediction_grid"
+    frame, model, idx = _load(spark, paths)
+    preds = predict(model, idx, frame).select(*KEY, F.col("prediction").cast("int").alias("USDM"))
+    paths["grid"] = output or work_dir(spark, "usdm_prediction_grid", root)
+    write_grid(scatter_to_grid(preds, label_grid_template(spark, root), ["USDM"]), paths["grid"])
+    return spark.read.parquet(paths["grid"]).select(*KEY, "USDM")
+
+
+def written_predictions(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
+    """The grid last written for these tables; with ``date``, that week read from its year's files only."""
+    paths = _usdm_model(spark, root)
     if "grid" not in paths:
-        frame, model, idx = _load(spark, paths)
-        preds = predict(model, idx, frame).select(*KEY, F.col("prediction").cast("int").alias("USDM"))
-        write_grid(scatter_to_grid(preds, label_grid_template(spark, root), ["USDM"]), out)
-        paths["grid"] = out
-    return spark.read.parquet(out).select(*KEY, "USDM")
+        usdm_prediction_grid(spark, root)
+    grid = spark.read.parquet(paths["grid"])
+    if date is not None:
+        day = F.to_timestamp_ntz(F.lit(date))
+        grid = grid.filter((F.col("year") == int(date[:4])) & (F.col("time") == day))
+    return grid.select(*KEY, "USDM")
 
 
 def usdm_prediction_tiles(spark: SparkSession, root: str) -> DataFrame:
     """The predicted grid packed into one dense row-major array per week."""
-    return pack_dense_grid(usdm_prediction_grid(spark, root), "USDM", "USDM")
+    return pack_dense_grid(written_predictions(spark, root), "USDM", "USDM")
 
 
 def ltd_classifier(spark: SparkSession, root: str) -> DataFrame:

@@ -288,19 +288,19 @@ USDM_MAP_LAYERS_ALL_WEEKS = _with(CURRENT_LABELS_CTE, _bounds_cte("lat"), _bound
 weeks AS (SELECT DISTINCT time FROM usdm_releases)""" + _LAYER_SELECT
 
 
-def _gaps(name: str, step: str) -> str:
+def _gaps(name: str, start: str, step: str) -> str:
+    axis = f"""(SELECT time FROM (SELECT min(time) AS lo, unnest(range({start}, max(time) + INTERVAL 1 DAY, INTERVAL {step})) AS time
+FROM {name}) WHERE time >= lo)"""
     return f"""
-SELECT '{name}' AS dataset, e.time, false AS off_axis
-FROM (SELECT unnest(range(min(time), max(time) + INTERVAL 1 DAY, INTERVAL {step})) AS time FROM {name}) e
-WHERE e.time NOT IN (SELECT time FROM {name})
+SELECT '{name}' AS dataset, e.time, false AS off_axis FROM {axis} e WHERE e.time NOT IN (SELECT time FROM {name})
 UNION ALL
-SELECT '{name}' AS dataset, p.time, true AS off_axis FROM (SELECT DISTINCT time FROM {name}) p
-WHERE p.time NOT IN (SELECT unnest(range(min(time), max(time) + INTERVAL 1 DAY, INTERVAL {step})) FROM {name})"""
+SELECT '{name}' AS dataset, p.time, true AS off_axis FROM (SELECT DISTINCT time FROM {name}) p WHERE p.time NOT IN {axis}"""
 
 
 TIME_AXIS_GAPS = " UNION ALL ".join([
-    _gaps("spei_tiles", "1 MONTH"), _gaps("obs_grid", "1 MONTH"),
-    _gaps("usdm_releases", "7 DAY"), _gaps("ltd_grid", "7 DAY")])
+    _gaps("spei_tiles", "date_trunc('month', min(time))", "1 MONTH"),
+    _gaps("obs_grid", "date_trunc('month', min(time))", "1 MONTH"),
+    _gaps("usdm_releases", "min(time)", "7 DAY"), _gaps("ltd_grid", "min(time)", "7 DAY")])
 
 SPEI_GRID_FROM_TILES = _with(SPEI_GRID_CTE) + "SELECT * FROM spei"
 OBS_GRID_CLEAN = _with(OBS_CLEAN_CTE) + "SELECT * FROM obs"

@@ -19,9 +19,9 @@ from gridspark.operators.clean import clean_obs_grid
 from gridspark.operators.percentile import mask_missing, percentile_rank
 from gridspark.operators.temporal import interpolate_time
 from gridspark.schema import CELL, KEY, OBS_VARS, SPEI_VARS
-from gridspark.session import new_work_dir
+from gridspark.session import work_dir
 from gridspark.sources.tables import nan_to_null, table_path
-from gridspark.sources.tiles import flatten_tiles, parse_tiles
+from gridspark.sources.tiles import flatten_tiles, malformed_tiles, parse_tiles
 
 _NULL_CLASS = -2147483648
 
@@ -40,12 +40,24 @@ def _read_years(spark: SparkSession, path: str, years: list[int], columns: list[
     return spark.read.parquet(path).filter(F.col("year").isin(years)).select(*columns)
 
 
+def _staged(spark: SparkSession, staging: str) -> bool:
+    return _exists(spark, f"{staging}/_SUCCESS")
+
+
+def _swap(spark: SparkSession, staging: str, path: str, partition: str) -> None:
+    """Replace the partitions of ``path`` that the staged rows cover.
+
+    A swap cut short leaves partitions missing, so a batch that runs again and
+    finds its rows staged repeats the swap instead of merging with what is left.
+    """
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
 def _replace_years(df: DataFrame, path: str, staging: str) -> None:
     """Stage ``df`` (rows of some years), then replace exactly those year partitions of ``path``."""
     df.withColumn("year", F.year("time")).write.mode("overwrite").parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(path))
+    _swap(df.sparkSession, staging, path, "year")
 
 
 def _years(df: DataFrame) -> list[int]:
@@ -106,6 +118,9 @@ def upsert_labels(batch: DataFrame, table: str, staging: str) -> list[int]:
     years = _years(rows)
     if not years:
         return years
+    if _staged(spark, staging):
+        _swap(spark, staging, table, "year")
+        return years
     cols = [*KEY, "USDM", "release", "issued_at"]
     old = _read_years(spark, table, years, cols)
     merged = latest_per_key(rows if old is None else rows.unionByName(old))
@@ -116,7 +131,7 @@ def upsert_labels(batch: DataFrame, table: str, staging: str) -> list[int]:
 def usdm_release_stream_merge(spark: SparkSession, root: str, work: str | None = None,
                               max_files: int | None = None) -> DataFrame:
     """Apply the release feed as it arrives to the current label table; returns the table."""
-    work = work or new_work_dir(spark, "label_stream")
+    work = work or work_dir(spark, "label_stream", root)
     table = f"{work}/labels"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +149,7 @@ def usdm_weekly_class_area_stream(spark: SparkSession, root: str, work: str | No
     Each batch updates the label table, then recounts the touched years from
     it; recounting (instead of adding deltas) keeps replays harmless.
     """
-    work = work or new_work_dir(spark, "class_area_stream")
+    work = work or work_dir(spark, "class_area_stream", root)
     labels, counts = f"{work}/labels", f"{work}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -161,7 +176,7 @@ def usdm_revision_stream(spark: SparkSession, root: str, work: str | None = None
     yet written by another batch, under its own batch id, so a replayed
     batch rewrites the same alerts.
     """
-    work = work or new_work_dir(spark, "revision_stream")
+    work = work or work_dir(spark, "revision_stream", root)
     history, alerts = f"{work}/history", f"{work}/alerts"
     cols = [*KEY, "release", "USDM", "issued_at"]
 
@@ -203,14 +218,16 @@ def upsert_tiles(batch: DataFrame, grid: str, quarantine: str, staging: str, bat
     """Apply a batch of SPEI chunks to the wide monthly grid; malformed chunks are quarantined."""
     spark = batch.sparkSession
     parsed = parse_tiles(batch)
-    (batch.join(parsed.filter(~F.col("well_formed")).select("variable", "time").distinct(),
-                ["variable", "time"], "left_semi")
+    (malformed_tiles(batch).select(*batch.columns)
      .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
     long = flatten_tiles(parsed, SPEI_VARS)
     years = _years(long)
     if not years:
         return
+    if _staged(spark, staging):
+        _swap(spark, staging, grid, "year")
+        return
     aggs = []
     for v in SPEI_VARS:
         aggs += [F.max((F.col("variable") == v).cast("int")).alias(f"{v}__cov"),
@@ -230,7 +247,7 @@ def upsert_tiles(batch: DataFrame, grid: str, quarantine: str, staging: str, bat
 def spei_tiles_stream_ingest(spark: SparkSession, root: str, work: str | None = None,
                              max_files: int | None = None) -> DataFrame:
     """SPEI chunks upserted into the monthly grid as they arrive; returns the grid."""
-    work = work or new_work_dir(spark, "spei_stream")
+    work = work or work_dir(spark, "spei_stream", root)
     grid, quarantine = f"{work}/grid", f"{work}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -261,7 +278,7 @@ def obs_percentiles_incremental(spark: SparkSession, root: str, work: str | None
     the month axis or the label weeks change (brackets and ranks of all
     cells move).  A refresh then recomputes and rewrites dirty buckets only.
     """
-    work = work or new_work_dir(spark, "obs_incremental")
+    work = work or work_dir(spark, "obs_incremental", root)
     state, times, dirty, out = f"{work}/obs", f"{work}/times", f"{work}/dirty", f"{work}/percentiles"
     all_buckets = F.explode(F.sequence(F.lit(0), F.lit(OBS_CELL_BUCKETS - 1))).alias("bucket")
 
@@ -275,6 +292,10 @@ def obs_percentiles_incremental(spark: SparkSession, root: str, work: str | None
         buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not buckets:
             return
+        staging = f"{work}/staging/obs/{batch_id}"
+        if _staged(spark, staging):
+            _swap(spark, staging, state, "bucket")
+            return
         new_months = rows.select("time").distinct()
         if _exists(spark, state):
             old = spark.read.parquet(state).filter(F.col("bucket").isin(buckets))
@@ -283,11 +304,10 @@ def obs_percentiles_incremental(spark: SparkSession, root: str, work: str | None
             merged = old.unionByName(rows).dropDuplicates([*KEY, *OBS_VARS])
         else:
             axis_moved, merged = True, rows
-        merged.write.mode("overwrite").parquet(f"{work}/staging/obs/{batch_id}")
-        (spark.read.parquet(f"{work}/staging/obs/{batch_id}").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state))
-        touched = spark.range(1).select(all_buckets) if axis_moved else rows
-        mark(touched, "obs", batch_id)
+        # Marked before anything is stored: a batch that runs again must not miss its own changes.
+        mark(spark.range(1).select(all_buckets) if axis_moved else rows, "obs", batch_id)
+        merged.write.mode("overwrite").parquet(staging)
+        _swap(spark, staging, state, "bucket")
 
     def on_labels(batch: DataFrame, batch_id: int) -> None:
         new = batch.select("time").distinct()
@@ -295,8 +315,8 @@ def obs_percentiles_incremental(spark: SparkSession, root: str, work: str | None
             new = new.join(spark.read.parquet(times), "time", "left_anti")
         new = new.persist()
         if new.limit(1).count() > 0:
-            new.write.mode("append").parquet(times)
             mark(spark.range(1).select(all_buckets), "labels", batch_id)
+            new.write.mode("append").parquet(times)
         new.unpersist()
 
     run_available_now(file_stream(spark, table_path(root, "usdm_releases"), max_files), on_labels,

@@ -50,6 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def work_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint root that every run of a job over ``source`` shares."""
+    return f"{checkpoint_root(spark)}/gridspark/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/gridspark/{name}-{uuid.uuid4().hex[:12]}"

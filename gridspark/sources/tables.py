@@ -16,6 +16,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def files_version(spark: SparkSession, root: str, names: tuple[str, ...]) -> int:
+    """A number that changes when a file of these tables is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(root, n) for n in names]).select("path", "modificationTime", "length"))
+    total = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    return int(files.agg(total).first()[0] or 0)
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; Spark would otherwise count NaN and sort it above every number."""
     c = F.col(c) if isinstance(c, str) else c

@@ -211,3 +211,10 @@ def test_scalars(spark):
     assert got[0].cat == "D2" and got[1].cat is None
     assert got[0].col == "#E1E1E1" and got[1].col == "#BD0026"
     assert got[0].line == "SPEI12: FI = 0.0831"
+
+
+def test_monthly_axis_holds_the_firsts_of_months(spark):
+    from gridspark.operators.temporal import expected_time_axis
+    times = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2001-01-15', TIMESTAMP_NTZ'2001-04-01')) AS time")
+    assert [str(r.time)[:10] for r in expected_time_axis(times, "month").orderBy("time").collect()] \
+        == ["2001-02-01", "2001-03-01", "2001-04-01"]

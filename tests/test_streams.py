@@ -92,3 +92,26 @@ def test_incremental_percentiles_after_new_months(spark, data_root, scratch_dir)
     got = streams.obs_percentiles_incremental(spark, root, work=work)
     want = features.obs_weekly_percentiles(spark, base)
     assert_frames_match(got.toPandas(), want.toPandas())
+
+
+def test_only_malformed_chunks_are_quarantined(spark, scratch_dir):
+    # Chunks made up for the test; the second one lacks a value.
+    rows = [("SPEI3", "1", "1,2", "0.5,1.5"), ("SPEI3", "2", "1,2", "0.5")]
+    batch = spark.createDataFrame(rows, "variable string, lats string, lons string, cells string") \
+        .selectExpr("variable", "TIMESTAMP_NTZ'2001-01-01' AS time", "lats", "lons", "cells")
+    streams.upsert_tiles(batch, f"{scratch_dir}/grid", f"{scratch_dir}/bad", f"{scratch_dir}/staging", 0)
+    assert [r.lats for r in spark.read.parquet(f"{scratch_dir}/bad").collect()] == ["2"]
+    assert spark.read.parquet(f"{scratch_dir}/grid").count() == 2
+
+
+def test_a_batch_stopped_during_the_swap_is_completed(spark, scratch_dir):
+    labels = spark.sql("""SELECT TIMESTAMP_NTZ'2001-01-02' AS time, CAST(id AS DOUBLE) AS lat, 0D AS lon, 1 AS USDM,
+        20010104L AS release, TIMESTAMP'2001-01-04' AS issued_at FROM range(3)""")
+    table = f"{scratch_dir}/labels"
+    streams.upsert_labels(labels, table, f"{scratch_dir}/staging/0")
+    later = labels.filter("lat = 0").withColumn("release", F.lit(20010111))
+    streams.upsert_labels(later, table, f"{scratch_dir}/staging/1")
+    # What a swap cut short leaves: the year's old rows gone, the new ones not there yet.
+    spark.read.parquet(table).limit(0).withColumn("year", F.lit(1999)).write.mode("overwrite").partitionBy("year").parquet(table)
+    streams.upsert_labels(later, table, f"{scratch_dir}/staging/1")
+    assert spark.read.parquet(table).count() == 3
