@@ -25,34 +25,39 @@ def vector_groups(table: DataFrame, cosine: float = 0.98, per_cell: int = 2000,
     least ``cosine``. Vectors that are null, empty, zero or not finite link with
     nothing. Equal vectors are compared once and counted as often as they occur.
 
-    Each vector lives in the cell of its nearest pivot and is copied to each
-    cell within twice the link distance of that, which the triangle inequality
-    shows to be enough. Large cells are compared block by block.
+    Each label is dealt over one pivot per ``per_cell`` vectors. A vector lives
+    in the cell of its nearest pivot and is copied to those cells whose border,
+    the plane midway between both pivots, lies within the link distance: by the
+    triangle inequality no other cell holds a partner. Large cells are compared
+    block by block.
     """
     radius = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
     good = F.expr("label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)")
     key = F.struct("label", "embedding")
     rows = table.select(F.col("vec_id").cast("long"), "label", "embedding")
     distinct = materialize(rows.where(good).groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    total = distinct.count()
-    k = max(1, min(4096, math.ceil(total / per_cell)))
-    picked = distinct.orderBy(F.xxhash64("node")).limit(k).select("embedding").collect()
+    kind = [F.col("label").cast("int").alias("label"), F.size("embedding").alias("dim")]
+    spread = distinct.groupBy(*kind).agg(F.least(F.ceil(F.count("*") / per_cell), F.lit(4096)).cast("int").alias("cells"))
+    k = spread.agg(F.max("cells")).first()[0] or 1
     pivots = {}
-    for r in picked:
+    for r in distinct.orderBy(F.xxhash64("node")).limit(k).select("embedding").collect() if k > 1 else []:
         pivots.setdefault(len(r[0]), []).append(r[0])
     pivots = {n: unit(v) for n, v in pivots.items()}
 
     def cells(batches):
-        for t in batches:
-            out = []
-            for label, node, copies, v in zip(*(t[c].to_pylist() for c in ("label", "node", "copies", "embedding"))):
-                p = pivots.get(len(v))
-                far = np.linalg.norm(p - unit([v]), axis=1) if p is not None else np.zeros(1)
-                home = int(far.argmin())
-                out += [(label, len(v), int(c), node, copies, v, c == home) for c in np.flatnonzero(far <= far[home] + 2 * radius)]
-            kinds = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.bool_()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[j] for r in out], q) for j, q in enumerate(kinds)], ["label", "dim", "cell", "node", "copies", "v", "home"])
-    placed = materialize(distinct.select(F.col("label").cast("int"), "node", "copies", F.col("embedding").cast("array<double>")).mapInArrow(cells, "label int, dim int, cell int, node long, copies long, v array<double>, home boolean"), "cells")
+        for b in batches:
+            dims, wanted = b["dim"].to_numpy(), b["cells"].to_numpy()
+            for dim, n in set(zip(dims.tolist(), wanted.tolist())):
+                t = b.filter(pa.array((dims == dim) & (wanted == n)))
+                p = pivots.get(dim, np.ones((1, dim)) / math.sqrt(dim))[:n]
+                square = 2 - 2 * unit(t["v"].flatten().to_numpy().reshape(-1, dim)) @ p.T
+                home = square.argmin(axis=1)
+                between = np.sqrt(np.maximum(0, 2 - 2 * p @ p.T))
+                row, cell = np.nonzero(square - square.min(axis=1, keepdims=True) <= 2 * radius * between[home] + 1e-7)
+                t = t.select(["label", "dim", "node", "copies", "v"]).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*t.columns, pa.array(cell, pa.int32()), pa.array(cell == home[row])], [*t.schema.names, "cell", "home"])
+    sized = distinct.select(*kind, "node", "copies", F.col("embedding").cast("array<double>").alias("v")).join(spread, ["label", "dim"])
+    placed = materialize(sized.mapInArrow(cells, "label int, dim int, node long, copies long, v array<double>, cell int, home boolean"), "cells")
     group = ["label", "dim", "cell"]
     sizes = placed.groupBy(*group).agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
     placed = placed.join(sizes, group).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
