@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -10,29 +11,44 @@ from pyspark.sql import DataFrame
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-STOP = re.compile(rb"(?<=[A-Za-z])([.,])(?=[ \n])")
+# Lower-case words of Latin letters: the tokenizer takes each of them whole.
+LATIN = range(0xDF, 0x250)
+PLAIN = re.compile(f"[a-z{chr(LATIN[0])}-\u00f6\u00f8-{chr(LATIN[-1])}]+")
 
 
 class WordCache:
     """Little-endian ids of whole texts; each distinct word is tokenized once."""
 
     def __init__(self, path: str, most: int = 1_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
-
-    @staticmethod
-    def _words(text: bytes) -> list[bytes]:
-        # The tokenizer parts letters from marks and ignores case, so fewer distinct words
-        # give the same ids; only texts that may hold its control strings keep their case.
-        return STOP.sub(rb" \1", text if b"<|" in text else text.lower()).split()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in LATIN}
+        self.stops = {c: self._whole([c])[0] for c in ".,"}
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Plain words, a full stop or comma behind them or not, go straight to the merges; others take the whole way."""
+        merges, other = self.tokenizer.model.tokenize, []
+        for w in words:
+            s = w.decode().lower()
+            stop = self.stops.get(s[-1], b"")
+            s = s[:-1] if stop else s
+            if PLAIN.fullmatch(s):
+                self.known[w] = array("I", [t.id for t in merges(s if s.isascii() else s.translate(self.letters))]).tobytes() + stop
+            else:
+                other.append(w)
+        self.known.update(zip(other, self._whole([w.decode() for w in other])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [self._words((t or "").encode()) for t in texts]
+        # The tokenizer ignores case, so fewer distinct words give the same ids;
+        # only texts that may hold its control strings keep their case.
+        split = [(t if b"<|" in t else t.lower()).split() for t in ((t or "").encode() for t in texts)]
         if len(self.known) > self.most:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for w, e in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
+        self._learn(list({w for words in split for w in words if w not in self.known}))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
