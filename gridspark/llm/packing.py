@@ -29,7 +29,7 @@ class WordCache:
     def _whole(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Plain words, a full stop or comma behind them or not, go straight to the merges; others take the whole way."""
         merges, other = self.tokenizer.model.tokenize, []
         for w in words:
@@ -48,7 +48,7 @@ class WordCache:
         split = [(t if b"<|" in t else t.lower()).split() for t in ((t or "").encode() for t in texts)]
         if len(self.known) > self.most:
             self.known.clear()
-        self._learn(list({w for words in split for w in words if w not in self.known}))
+        self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
