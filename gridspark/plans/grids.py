@@ -18,6 +18,7 @@ from gridspark.operators.clean import clean_ltd_grid, clean_obs_grid
 from gridspark.plans import inputs
 from gridspark.schema import KEY, OBS_VARS, SPEI_VARS
 from gridspark.session import new_work_dir
+from gridspark.sources.arrays import ingest_arrays
 from gridspark.sources.sinks import write_grid, write_table
 from gridspark.sources.tables import read_table
 from gridspark.sources.tiles import (flatten_tiles, malformed_tiles, pack_grid, parse_tiles,
@@ -148,3 +149,8 @@ def grid_coordinate_axes(spark: SparkSession, root: str) -> DataFrame:
     pos = F.row_number().over(Window.partitionBy("dataset", "axis").orderBy("value")) - 1
     return (axes.join(shared, ["axis", "value"])
             .select("dataset", "axis", "value", pos.cast("int").alias("position"), "in_all"))
+
+
+def array_file_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly indicators in their original array files, decoded into tiles; files cut short are marked."""
+    return ingest_arrays(read_table(spark, root, "array_files"))

@@ -1,66 +1,113 @@
-"""Parallel ingest of multi-dimensional array files into grid tiles.
-
-A manifest lists the files (one row per file, column ``path``).  Spark
-spreads the manifest over tasks, one file per task slot, and each task runs
-the caller's decoder on its files; the decoder yields tiles, each one
-variable at one time step over a block of latitudes and longitudes.  Only
-the small per-file decode runs in Python; the tiles then flow into the same
-flattening and pivot jobs as delivered tiles.
+"""Parallel ingest of NetCDF classic files into grid tiles.
+
+The files arrive as rows (path, content), from a table or from Spark's
+``binaryFile`` reader, so any store works. Each task decodes its own files, one
+at a time, into tiles: one variable at one time step over a block of cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-TILE_SCHEMA = ("variable string, time timestamp_ntz, lats array<double>, lons array<double>, "
-               "cells array<double>, source string")
+TILES = ("path string, variable string, time timestamp_ntz, lats array<double>, lons array<double>, "
+         "cells array<double>, cut_short boolean")
+
+# The format's number types by their code; all are stored with the high byte first.
+NUMBERS = {1: "i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
+
+
+class Header:
+    """Dimensions and variables of one file; reading past its end raises ``struct.error``."""
+
+    def __init__(self, data: bytes):
+        self.data, self.at = data, 4
+        if data[:3] != b"CDF" or data[3:4] not in (b"\1", b"\2"):
+            raise struct.error("not a NetCDF classic file")
+        self.records = self._number()
+        self.dims = self._items(lambda: (self._name(), self._number()))
+        self._items(self._attribute)
+        self.variables = dict(self._items(self._variable))
+        self.record_bytes = sum(v["bytes"] for v in self.variables.values() if v["recorded"])
+
+    def _number(self, kind: str = ">i") -> int:
+        value, = struct.unpack_from(kind, self.data, self.at)
+        self.at += struct.calcsize(kind)
+        return value
+
+    def _bytes(self, n: int) -> bytes:
+        value, = struct.unpack_from(f"{n}s", self.data, self.at)
+        self.at += n + -n % 4
+        return value
+
+    def _name(self) -> str:
+        return self._bytes(self._number()).decode()
 
-# A decoder maps a file path to tiles: (variable, time, lats, lons, 2-D values).
-Decoder = Callable[[str], Iterable[tuple[str, np.datetime64, np.ndarray, np.ndarray, np.ndarray]]]
+    def _items(self, read) -> list:
+        self._number()  # the kind of list
+        return [read() for _ in range(self._number())]
 
+    def _attribute(self) -> tuple:
+        name, kind = self._name(), np.dtype(NUMBERS[self._number()])
+        raw = self._bytes(self._number() * kind.itemsize)
+        return name, raw.decode() if kind.char == "S" else np.frombuffer(raw, kind)
 
-def ingest_arrays(manifest: DataFrame, decode: Decoder) -> DataFrame:
-    """Decode every file of ``manifest`` into typed tiles, files in parallel.
+    def _variable(self) -> tuple:
+        name, dims = self._name(), [self.dims[self._number()] for _ in range(self._number())]
+        attributes, kind, size = dict(self._items(self._attribute)), NUMBERS[self._number()], self._number()
+        start = self._number(">i" if self.data[3] == 1 else ">q")
+        return name, {"dims": [d[0] for d in dims], "shape": [d[1] for d in dims if d[1]], "kind": kind, "bytes": size,
+                      "start": start, "recorded": bool(dims) and dims[0][1] == 0, "attributes": attributes}
 
-    Values are row-major: element ``i * len(lons) + j`` lies at ``lats[i]``,
-    ``lons[j]``.  NaN is kept as NaN (the flattening turns it into NULL).
+    def values(self, name: str, record: int = 0) -> np.ndarray:
+        """One record of a variable (all of it when it has no record dimension); its fill value becomes NaN."""
+        v = self.variables[name]
+        start = v["start"] + record * self.record_bytes * v["recorded"]
+        count = int(np.prod(v["shape"], dtype=int))
+        if start + count * np.dtype(v["kind"]).itemsize > len(self.data):
+            raise struct.error(f"{name} is cut short")
+        out = np.frombuffer(self.data, v["kind"], count, start).astype("float64")
+        fill = v["attributes"].get("_FillValue")
+        return out if fill is None else np.where(out == fill[0], np.nan, out)
+
+
+def decode_netcdf(data: bytes | None) -> Iterator[tuple]:
+    """(variable, time, lats, lons, cells, cut_short) of each variable over (time, lat, lon).
+
+    Of a file that was cut short, the values before the cut are kept; a last
+    row without a variable then marks the file.
+    """
+    try:
+        file = Header(data or b"")
+        lats, lons = file.values("lat"), file.values("lon")
+        start = np.datetime64(file.variables["time"]["attributes"]["units"].removeprefix("days since ")[:10], "us")
+        for record in range(file.records):
+            time = start + np.timedelta64(round(float(file.values("time", record)[0]) * 86_400_000_000), "us")
+            for name, v in file.variables.items():
+                if v["dims"] == ["time", "lat", "lon"]:
+                    yield name, time, lats, lons, file.values(name, record), False
+    except struct.error:
+        yield None, None, None, None, None, True
+
+
+def ingest_arrays(files: DataFrame) -> DataFrame:
+    """Tiles of all ``files`` (columns path and content).
+
+    Cells are row-major: element ``i * len(lons) + j`` lies at ``lats[i]``,
+    ``lons[j]``; missing values are NaN. A file that is null, empty, cut short
+    or no NetCDF classic file adds one row with ``cut_short`` set and no cells.
     """
-    files = manifest.select("path").distinct()
-    spread = files.repartition(max(1, int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
-                               "path")
+    kinds = [pa.string(), pa.string(), pa.timestamp("us"), *[pa.list_(pa.float64())] * 3, pa.bool_()]
+    names = [c.split()[0] for c in TILES.split(", ")]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for path in batch["path"]:
-                for variable, time, lats, lons, values in decode(path):
-                    grid = np.asarray(values, dtype="float64")
-                    rows.append({"variable": variable, "time": pd.Timestamp(time),
-                                 "lats": np.asarray(lats, dtype="float64"),
-                                 "lons": np.asarray(lons, dtype="float64"),
-                                 "cells": grid.reshape(-1), "source": path})
-            if rows:
-                yield pd.DataFrame(rows)
-
-    return spread.mapInPandas(run, TILE_SCHEMA)
-
-
-def npz_decoder(path: str) -> Iterator[tuple[str, np.datetime64, np.ndarray, np.ndarray, np.ndarray]]:
-    """Decoder for NumPy ``.npz`` archives holding ``variable``, ``time`` (days
-    since 1970-01-01), ``lats``, ``lons`` and a 2-D ``values`` array."""
-    with np.load(path, allow_pickle=False) as z:
-        yield (str(z["variable"]), np.datetime64(int(z["time"]), "D"), z["lats"], z["lons"], z["values"])
-
-
-def typed_tiles_to_text(tiles: DataFrame) -> DataFrame:
-    """Typed tiles in the delivered text layout (comma-separated numbers, ``NaN`` for missing)."""
-    def text(c):
-        return F.array_join(F.transform(c, lambda x: F.when(F.isnan(x), F.lit("NaN")).otherwise(x.cast("string"))),
-                            ",")
-    return tiles.select("variable", "time", text(F.col("lats")).alias("lats"), text(F.col("lons")).alias("lons"),
-                        text(F.col("cells")).alias("cells"))
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = [(path.as_py(), *tile) for tile in decode_netcdf(content.as_py())]
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
+
+    return files.select("path", "content").mapInArrow(run, TILES)
