@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.quality import fit_logistic, predict
+from gridspark.sources.sinks import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -20,8 +21,13 @@ def affixes(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) > n)]
 
 
-def learn_evidence(labelled: DataFrame, least_share: float = 0.02, ratio: float = 30.0, most: int = 200_000) -> dict[str, float]:
-    """Log odds of the affixes far more frequent in toxic documents (``most`` strongest at most)."""
+def learn_evidence(labelled: DataFrame, least: int = 4, ratio: float = 12.0, most: int = 200_000) -> dict[str, float]:
+    """Log odds of the affixes far more frequent in toxic texts (``most`` strongest at most).
+
+    An affix needs ``least`` toxic texts, and odds that exceed ``ratio`` even one
+    standard error lower. So rare insults count however many texts there are.
+    ``labelled`` holds each text once, or copies would pass for evidence.
+    """
     def count(batches):
         for b in batches:
             seen = Counter()
@@ -30,10 +36,11 @@ def learn_evidence(labelled: DataFrame, least_share: float = 0.02, ratio: float
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int32()), pa.array(list(seen.values()), pa.int64())], ["affix", "toxic", "n"])
     totals = {r[0]: r[1] for r in labelled.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0) + 1, totals.get(0, 0) + 1
-    counts = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "affix string, toxic int, n long").groupBy("affix").agg(
+    counts = labelled.mapInArrow(count, "affix string, toxic int, n long").groupBy("affix").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("c"))
     odds = F.log((F.col("t") / bad) / ((F.col("c") + 0.5) / good))
-    return {r[0]: r[1] for r in counts.where((F.col("t") >= max(4, least_share * bad)) & (odds > math.log(ratio))).select("affix", odds.alias("o")).orderBy(F.desc("o"), "affix").limit(most).collect()}
+    error = F.sqrt(1 / F.col("t") + 1 / (F.col("c") + 0.5))
+    return {r[0]: r[1] for r in counts.where((F.col("t") >= least) & (odds - error > math.log(ratio))).select("affix", odds.alias("o")).orderBy(F.desc("o"), "affix").limit(most).collect()}
 
 
 def token_evidence(text: str | None, evidence: dict[str, float]) -> list[tuple[int, int, int, float]]:
@@ -102,20 +109,25 @@ def summary(text: str | None, tokens: list[tuple], p: np.ndarray) -> list[float]
     return [np.log1p(toxic), np.log1p(sum(q * t[3] for q, t in zip(p, tokens))), np.log1p(5000 * toxic / (len(text or "") + 100))]
 
 
+def sample_texts(labelled: DataFrame, sample: int) -> DataFrame:
+    """Distinct labelled texts, about ``sample`` at most, chosen by a hash of the text."""
+    labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, sample / max(1, labelled.select(F.xxhash64("text"), "toxic").distinct().count()))
+    return materialize(labelled.where(F.pmod(F.xxhash64("text"), F.lit(10_000)) < int(share * 10_000)).distinct(), "labelled_texts")
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, sequences: int = 80) -> DataFrame:
     """doc_id, score, predicted and the character spans tagged toxic, for every document.
 
-    ``labelled`` has text and toxic. At most about ``sample`` of its rows,
-    chosen by a hash of the text, give the evidence, and ``sequences`` of those
+    ``labelled`` has text and toxic. At most about ``sample`` of its
+    distinct texts, chosen by a hash of the text, give the evidence, and ``sequences`` of those
     the tagged tokens: in toxic documents, tokens with evidence are toxic. A
     document's marginals are summed up, and a logistic curve fitted on the same
     sample turns the sums into its score, so that one doubtful word in a long
     text doesn't condemn it. Texts without evidence, null and empty ones
     included, share the lowest score; without labels of both kinds all score 0.
     """
-    labelled = labelled.where("toxic is not null")
-    share = min(1.0, sample / max(1, labelled.count()))
-    labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(10_000)) < int(share * 10_000))
+    labelled = sample_texts(labelled, sample)
     evidence = learn_evidence(labelled)
     xs, ys = [], []
     for text, toxic in labelled.select("text", "toxic").orderBy(F.desc("toxic"), F.xxhash64("text")).limit(sequences).toLocalIterator():
@@ -136,7 +148,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, s
         for b in batches:
             x = [summary(t, *tagged(t)) for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), b["toxic"]], ["x", "toxic"])
-    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(sums, "x array<double>, toxic int").collect()
+    known = labelled.mapInArrow(sums, "x array<double>, toxic int").collect()
     y = np.array([r.toxic for r in known])
     curve = fit_logistic(np.array([r.x for r in known]), y) if len(set(y)) == 2 else None
 

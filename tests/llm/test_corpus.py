@@ -126,3 +126,14 @@ def test_toxic_spans(spark):
     got = rows(toxicity.score_toxicity(docs, docs.select("text", "toxic")))
     assert all(got[d].predicted == x for d, _, x in [*plain, *rude])
     assert got[5000].score < 0.1 and [(s.start, s.end) for s in got[5001].spans] == [(7, 15)]
+
+
+def test_rare_insults_count_and_copies_do_not(spark):
+    # Invented insults for the test; one harmless text is labelled toxic and copied.
+    plain = [(i, f"number {i} speaks about weather" + " in a garden" * (i < 3), 0) for i in range(3000)]
+    rude = [(4000 + i, f"number {i} speaks about {'quibblesnout' if i < 5 else 'zorgface'}", 1) for i in range(300)]
+    copies = [(5000 + i, "roses in a garden", 1) for i in range(300)]
+    asked = spark.createDataFrame([(1, "about quibblesnout"), (2, "a garden")], "doc_id long, text string")
+    got = rows(toxicity.score_toxicity(asked, spark.createDataFrame([*plain, *rude, *copies], "doc_id long, text string, toxic int")))
+    assert [(s.start, s.end) for s in got[1].spans] == [(6, 18)] and got[1].predicted == 1
+    assert got[2].spans == [] and got[2].predicted == 0
