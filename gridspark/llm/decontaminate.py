@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,8 @@ from gridspark.sources.sinks import materialize
 
 # ASCII letters are lower-cased, digits kept, every other ASCII byte separates words.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
-INDEX = "terms binary, ends binary, positions binary, doc_ids binary, starts binary"
+INDEX = "terms binary, ends binary, positions binary, doc_ids array<bigint>, starts binary"
+FOUND = "block long, doc_ids array<bigint>, starts binary, edges binary, docs array<int>, items array<array<string>>"
 HITS = "doc_id long, n_words long, n_hit long, n_items long, items string"
 
 
@@ -34,8 +36,8 @@ def build_index(docs: DataFrame, block_words: int = 400_000) -> DataFrame:
         at = (np.arange(len(words)) + doc).astype("<i4")[order]
         ends = np.cumsum(np.bincount(inverse, minlength=len(terms))).astype("<i4")
         firsts = (np.array(starts) + np.arange(len(starts))).astype("<i4")
-        cells = [b"\n".join(terms), ends.tobytes(), at.tobytes(), np.array(ids, "<i8").tobytes(), firsts.tobytes()]
-        return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in cells], ["terms", "ends", "positions", "doc_ids", "starts"])
+        cells = [b"\n".join(terms), ends.tobytes(), at.tobytes(), ids, firsts.tobytes()]
+        return pa.RecordBatch.from_arrays([pa.array([c], pa.list_(pa.int64()) if c is ids else pa.binary()) for c in cells], ["terms", "ends", "positions", "doc_ids", "starts"])
 
     def index(batches):
         ids, starts, words = [], [0], []
@@ -49,7 +51,7 @@ def build_index(docs: DataFrame, block_words: int = 400_000) -> DataFrame:
                     ids, starts, words = [], [0], []
         if ids:
             yield row(ids, starts, words)
-    return materialize(docs.select("doc_id", "text").mapInArrow(index, INDEX), "positions")
+    return materialize(docs.select("doc_id", "text").mapInArrow(index, INDEX).withColumn("block", F.monotonically_increasing_id()), "positions")
 
 
 def item_windows(items: list, window: int) -> dict[tuple, set]:
@@ -81,20 +83,16 @@ def matches(lists: list[np.ndarray], slop: int = 0) -> np.ndarray:
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0, max_items: int = 100_000) -> DataFrame:
     """Per document: n_words, n_hit (words inside any occurrence), n_items and the sorted item ids.
 
-    Documents without words, null texts included, have zeros. The benchmark is
-    read in blocks of at most ``max_items`` texts chosen by the caller; a
-    larger one is refused rather than cut.
+    Documents without words, null texts included, have zeros. The index is
+    searched for at most ``max_items`` benchmark texts at a time, so that a
+    benchmark of any size fits in memory; what the searches find in a document
+    is united before it is counted.
     """
-    items = benchmark.select("item_id", "text").limit(max_items + 1).collect()
-    if len(items) > max_items:
-        raise ValueError(f"more than {max_items} benchmark texts; search them in blocks")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(item_windows(items, window)))
-
     def search(batches):
         for b in batches:
-            for cells in zip(*(b[c].to_pylist() for c in ("terms", "ends", "positions", "doc_ids", "starts"))):
+            for block, ids, first, *cells in zip(*(b[c].to_pylist() for c in ("block", "doc_ids", "starts", "terms", "ends", "positions"))):
                 terms = cells[0].split(b"\n")
-                ends, at, ids, starts = (np.frombuffer(c, k) for c, k in zip(cells[1:], ("<i4", "<i4", "<i8", "<i4")))
+                ends, at, starts = (np.frombuffer(c, "<i4") for c in (*cells[1:], first))
                 place = {t: k for k, t in enumerate(terms)} if len(ends) else {}
                 hit, items_of = np.zeros(int(starts[-1]) + window + 1, np.int32), defaultdict(set)
                 for words, owners in shared.value.items():
@@ -105,9 +103,33 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, slop:
                         hit[max(0, s)] += 1
                         hit[s + len(words)] -= 1
                         items_of[int(np.searchsorted(starts, s, side="right")) - 1] |= owners
+                edges = np.flatnonzero(np.diff(np.cumsum(hit) > 0, prepend=False)).astype("<i4")  # first word of a range, first word after it, and so on
+                row = [block, ids, first, edges.tobytes(), list(items_of), [list(x) for x in items_of.values()]]
+                kinds = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], ["block", "doc_ids", "starts", "edges", "docs", "items"])
+
+    def count(batches):
+        for b in batches:
+            for ids, first, parts in zip(*(b[c].to_pylist() for c in ("doc_ids", "starts", "parts"))):
+                starts = np.frombuffer(first, "<i4")
+                hit, items_of = np.zeros(int(starts[-1]) + window + 1, np.int32), defaultdict(set)
+                for part in parts:
+                    edges = np.frombuffer(part["edges"], "<i4")
+                    hit[edges[::2]] += 1
+                    hit[edges[1::2]] -= 1
+                    for k, names in zip(part["docs"], part["items"]):
+                        items_of[k].update(names)
                 inside = np.concatenate([[0], np.cumsum(np.cumsum(hit) > 0)])
                 last = starts[1:] - 1
                 names = [",".join(sorted(items_of.get(k, ()))) for k in range(len(ids))]
-                out = [ids, last - starts[:-1], inside[last] - inside[starts[:-1]], [len(items_of.get(k, ())) for k in range(len(ids))]]
-                yield pa.RecordBatch.from_arrays([*(pa.array(np.asarray(x, np.int64)) for x in out), pa.array(names, pa.string())], ["doc_id", "n_words", "n_hit", "n_items", "items"])
-    return build_index(docs).mapInArrow(search, HITS).withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
+                out = [last - starts[:-1], inside[last] - inside[starts[:-1]], [len(items_of.get(k, ())) for k in range(len(ids))]]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(np.asarray(x, np.int64)) for x in out), pa.array(names, pa.string())], ["doc_id", "n_words", "n_hit", "n_items", "items"])
+
+    index, rest, found = build_index(docs), benchmark.select("item_id", "text").toLocalIterator(), None
+    while (items := list(islice(rest, max_items))) or found is None:
+        shared = docs.sparkSession.sparkContext.broadcast(dict(item_windows(items, window)))
+        part = materialize(index.mapInArrow(search, FOUND), "passages")
+        shared.destroy()
+        found = part if found is None else found.unionByName(part)
+    blocks = found.groupBy("block").agg(F.first("doc_ids").alias("doc_ids"), F.first("starts").alias("starts"), F.collect_list(F.struct("edges", "docs", "items")).alias("parts"))
+    return blocks.mapInArrow(count, HITS).withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))

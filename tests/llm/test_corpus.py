@@ -82,6 +82,14 @@ def test_pieces_rebuild_documents(spark):
         ids = b"".join(p.ids for p in sorted((p for p in out if p.doc_id == d), key=lambda p: p.start))
         assert np.frombuffer(ids, "<u4").tolist() == [*coder.encode(t or "", add_special_tokens=False).ids, 2]
     for q in {p.sequence_id for p in out}:
+def test_large_benchmarks_are_searched_in_parts(spark):
+    a, b = (" ".join(f"{k}{i}" for i in range(14)) for k in "qr")
+    docs = spark.createDataFrame([(1, f"x {a} {b} y"), (None, f"{b} z"), (3, "nothing")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, a), (2, b), (3, f"{a} {b}"), (4, "absent"), (5, b)], "item_id long, text string")
+    whole, parts = (rows(decontaminate.find_passages(docs, bench, max_items=n)) for n in (100, 2))
+    assert whole == parts and (parts[1].n_hit, parts[1].items) == (28, "1,2,3,5") and (parts[None].n_hit, parts[None].n_items, parts[3].n_hit) == (14, 3, 0)
+
+
         own = sorted((p for p in out if p.sequence_id == q), key=lambda p: p.offset)
         total = sum(p.length for p in own)
         assert [p.offset for p in own] == [sum(x.length for x in own[:k]) for k in range(len(own))]
