@@ -50,7 +50,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, roun
     """doc_id, score and keep for every document.
 
     ``labels`` has doc_id and quality. Both views are fitted on at most
-    ``sample`` rows; each round a view hands the rows it is sure of to the
+    ``sample`` labelled rows and as many unlabelled ones; each round a view hands the rows it is sure of to the
     other. The final score weighs the views' log odds on the labelled rows.
     Null texts count as empty; without labels every score is 0.5.
     """
@@ -59,8 +59,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, roun
             out = [[*text_view(t), *metadata_view(s, g, len(t or ""))] for t, s, g in zip(*(b[c].to_pylist() for c in ("text", "source", "lang")))]
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(out, pa.list_(pa.float64()))], ["doc_id", "x"])
     seen = materialize(docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").mapInArrow(views, "doc_id long, x array<double>"), "views")
-    marked = seen.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id", "left").select("x", "quality")
-    rows = marked.orderBy(F.xxhash64("x")).limit(sample).collect()
+    labels = labels.where("quality is not null").select("doc_id", "quality")
+    marked = seen.join(labels, "doc_id"), seen.join(labels, "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
+    rows = [r for part in marked for r in part.orderBy(F.xxhash64("doc_id")).limit(sample).select("x", "quality").collect()]
     x, y = np.array([r.x for r in rows]).reshape(len(rows), -1), np.array([-1 if r.quality is None else r.quality for r in rows])
     known, split = y >= 0, len(text_view(""))
     model = None

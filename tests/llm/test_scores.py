@@ -21,6 +21,14 @@ def test_license_statements_are_found(spark):
     assert got == {(1, "MIT"), (5, "GPL-3.0")}
 
 
+def test_few_labels_among_many_documents_are_all_used(spark):
+    data = [(i, "calm words in a plain sentence" if i % 2 else "LOUD!! NOISE!! %%% ###", None, "en") for i in range(4000)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    got = quality.score_quality(docs, labels, sample=30).collect()
+    assert all(r.keep == bool(r.doc_id % 2) for r in got) and len(got) == 4000
+
+
 def test_quality_separates_noise(spark):
     data = [(i, "calm words in a plain sentence" if i % 2 else "LOUD!! NOISE!! %%% ###", None, "en") for i in range(200)] + [(900, None, None, None)]
     docs = spark.createDataFrame(data, "doc_id long, text string, source string, lang string")
