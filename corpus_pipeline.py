@@ -21,9 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the lines that many of them share; n_chars follows the text."""
-    kept = line_dedup.dedup_lines(docs).select(F.col("doc_id").alias("id"), F.col("text").alias("kept"))
-    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
-    return docs.join(kept, F.col("doc_id") == F.col("id")).select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    size = F.length("text").cast("long").alias("n_chars")
+    return line_dedup.dedup_lines(docs).select(*[size if c == "n_chars" else c for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gridspark.sources.sinks import materialize
 
@@ -68,9 +69,10 @@ def reference_counts(docs: DataFrame, least: int = 40) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, filter_keys: int = 2_000_000) -> DataFrame:
-    """doc_id, kept text, n_lines and n_dropped.
+    """Every row of ``docs`` with the kept text, n_lines and n_dropped.
 
-    Lines found in ``min_docs`` documents stay only in the largest doc_id.
+    Lines found in ``min_docs`` documents stay only in the largest doc_id; a
+    row without doc_id counts as smaller than all others. Rows may share one.
     Null and empty texts are one empty line. Up to ``filter_keys`` repeated
     keys are sent to the tasks as cuckoo filters, so that only their lines meet
     the exact table; beyond that bound every long line does.
@@ -86,18 +88,22 @@ def dedup_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, filter_keys
 
     def hits(batches):
         for b in batches:
-            rows = [(k, d, i) for d, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()) for i, k in line_keys(t, least)
+            rows = [(k, d) for d, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()) for k in {k for _, k in line_keys(t, least)}
                     if shards is None or int.from_bytes(k[8:], "little") in shards.value[k[0] & 15]]
-            yield pa.RecordBatch.from_arrays([pa.array([r[j] for r in rows], t) for j, t in enumerate((pa.binary(), pa.int64(), pa.int32()))], ["key", "doc_id", "line"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[j] for r in rows], t) for j, t in enumerate((pa.binary(), pa.int64()))], ["key", "doc_id"])
 
     def cut(batches):
         for b in batches:
-            out = []
-            for d, t, drop in zip(*(b[c].to_pylist() for c in ("doc_id", "text", "drop"))):
-                lines, gone = (t or "").split("\n"), set(drop or ())
-                out.append((d, "\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
-            yield pa.RecordBatch.from_arrays([pa.array([r[j] for r in out], t) for j, t in enumerate((pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["doc_id", "text", "n_lines", "n_dropped"])
-
-    found = docs.select("doc_id", "text").mapInArrow(hits, "key binary, doc_id long, line int")
-    drops = found.join(repeated, "key").where(found.doc_id != F.col("keeper")).groupBy(found.doc_id).agg(F.collect_list("line").alias("drop"))
-    return docs.select("doc_id", "text").join(drops, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, n_lines long, n_dropped long")
+            out, columns = [], dict(zip(names, b["doc"].flatten()))
+            for t, drop in zip(columns["text"].to_pylist(), b["drop"].to_pylist()):
+                lines, drop = (t or "").split("\n"), set(drop or ())
+                gone = {i for i, k in line_keys(t, least) if k in drop} if drop else ()
+                out.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
+            columns |= {c: pa.array([r[j] for r in out], t) for j, (c, t) in enumerate((("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())))}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    names = docs.columns
+    found = docs.select("doc_id", "text").mapInArrow(hits, "key binary, doc_id long")
+    drops = found.join(repeated, "key").where(~found.doc_id.eqNullSafe(F.col("keeper"))).groupBy(found.doc_id.alias("id")).agg(F.collect_set("key").alias("drop"))
+    kind = StructType([*(StructField("text", StringType()) if f.name == "text" else f for f in docs.schema), StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    return docs.select(F.struct("*").alias("doc")).join(drops, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left").select("doc", "drop").mapInArrow(cut, kind)

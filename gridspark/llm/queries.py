@@ -31,7 +31,7 @@ def chat_digests(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines dropped from each document because many documents share them."""
-    d = line_dedup.dedup_lines(read_table(spark, root, "documents"))
+    d = line_dedup.dedup_lines(read_table(spark, root, "documents").select("doc_id", "text"))
     return d.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+import corpus_pipeline
 from gridspark.llm import chat, decontaminate, line_dedup, packing, simhash, toxicity, vectors
 
 ODD = [(1, None, "a"), (2, "", "b"), (3, " \t\n ", None), (4, "é" * 50_000 + " x y", "a")]
@@ -52,6 +53,15 @@ def test_repeated_lines_stay_in_the_largest_document(spark):
         assert got[1].text == "" and got[1].n_lines == 1 and got[4].text == ODD[3][1]
 
 
+def test_rows_without_or_with_repeated_ids_keep_their_place(spark):
+    line = "This Line is Long enough to count as a repeated one."
+    data = [(None, f"none\n{line}", "a", 0), (None, "other", "b", 0), (1, f"{line}\none", "c", 0), (1, "first\nsecond", "d", 0), *((10 + i, line, "e", 0) for i in range(5))]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string, n_chars long")
+    got = sorted((r.source, r.doc_id, r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect())
+    assert got[:4] == [("a", None, "none", 4), ("b", None, "other", 5), ("c", 1, "one", 3), ("d", 1, "first\nsecond", 12)]
+    assert [r[2] for r in got[4:]] == ["", "", "", "", line]
+
+
 def test_cuckoo_filter_forgets_removed_keys():
     keys = [int.from_bytes(hashlib.md5(bytes([i % 256, i // 256])).digest()[:8], "little") for i in range(2000)]
     f = line_dedup.CuckooFilter(1000)
@@ -72,6 +82,14 @@ def test_passages(spark):
     assert got[11].n_hit == got[13].n_hit == got[1].n_words == 0 and got[12].items == "2" and got[12].n_hit == 2
 
 
+def test_large_benchmarks_are_searched_in_parts(spark):
+    a, b = (" ".join(f"{k}{i}" for i in range(14)) for k in "qr")
+    docs = spark.createDataFrame([(1, f"x {a} {b} y"), (None, f"{b} z"), (3, "nothing")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, a), (2, b), (3, f"{a} {b}"), (4, "absent"), (5, b)], "item_id long, text string")
+    whole, parts = (rows(decontaminate.find_passages(docs, bench, max_items=n)) for n in (100, 2))
+    assert whole == parts and (parts[1].n_hit, parts[1].items) == (28, "1,2,3,5") and (parts[None].n_hit, parts[None].n_items, parts[3].n_hit) == (14, 3, 0)
+
+
 def test_pieces_rebuild_documents(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -82,14 +100,6 @@ def test_pieces_rebuild_documents(spark):
         ids = b"".join(p.ids for p in sorted((p for p in out if p.doc_id == d), key=lambda p: p.start))
         assert np.frombuffer(ids, "<u4").tolist() == [*coder.encode(t or "", add_special_tokens=False).ids, 2]
     for q in {p.sequence_id for p in out}:
-def test_large_benchmarks_are_searched_in_parts(spark):
-    a, b = (" ".join(f"{k}{i}" for i in range(14)) for k in "qr")
-    docs = spark.createDataFrame([(1, f"x {a} {b} y"), (None, f"{b} z"), (3, "nothing")], "doc_id long, text string")
-    bench = spark.createDataFrame([(1, a), (2, b), (3, f"{a} {b}"), (4, "absent"), (5, b)], "item_id long, text string")
-    whole, parts = (rows(decontaminate.find_passages(docs, bench, max_items=n)) for n in (100, 2))
-    assert whole == parts and (parts[1].n_hit, parts[1].items) == (28, "1,2,3,5") and (parts[None].n_hit, parts[None].n_items, parts[3].n_hit) == (14, 3, 0)
-
-
         own = sorted((p for p in out if p.sequence_id == q), key=lambda p: p.offset)
         total = sum(p.length for p in own)
         assert [p.offset for p in own] == [sum(x.length for x in own[:k]) for k in range(len(own))]
