@@ -21,6 +21,18 @@ def test_license_statements_are_found(spark):
     assert got == {(1, "MIT"), (5, "GPL-3.0")}
 
 
+def test_common_notices_tags_and_full_texts_are_found(spark):
+    filler = " ".join(f"w{k}" for k in range(300))
+    notice = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or later"
+    cases = [("(c) Someone. All rights reserved.", "All-Rights-Reserved"), ("# SPDX-License-Identifier: MIT", "MIT"), ("// SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+             ("Mozilla Public License, v. 2.0.", "MPL-2.0"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("see https://creativecommons.org/licenses/by-nc-sa/3.0/", "CC-BY-NC-SA-3.0"),
+             (notice.format("General", 2), "GPL-2.0"), (notice.format("Lesser General", "2.1"), "LGPL-2.1"), ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+             ("Apache License\n  Version 2.0, January 2004\nTERMS AND CONDITIONS", "Apache-2.0"), ("all the rights are reserved", None)]
+    data = [(i, f"{filler} {text} {filler}") for i, (text, _) in enumerate(cases)]
+    got = {(r.doc_id, r.license) for r in licenses.license_matches(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert got == {(i, name) for i, (_, name) in enumerate(cases) if name}
+
+
 def test_few_labels_among_many_documents_are_all_used(spark):
     data = [(i, "calm words in a plain sentence" if i % 2 else "LOUD!! NOISE!! %%% ###", None, "en") for i in range(4000)]
     docs = spark.createDataFrame(data, "doc_id long, text string, source string, lang string")
