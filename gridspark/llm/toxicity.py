@@ -113,7 +113,8 @@ def sample_texts(labelled: DataFrame, sample: int) -> DataFrame:
     """Distinct labelled texts, about ``sample`` at most, chosen by a hash of the text."""
     labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample / max(1, labelled.select(F.xxhash64("text"), "toxic").distinct().count()))
-    return materialize(labelled.where(F.pmod(F.xxhash64("text"), F.lit(10_000)) < int(share * 10_000)).distinct(), "labelled_texts")
+    last = min(2**63 - 1, int(share * 2**64) - 2**63)  # hashes are spread evenly over all signed 64-bit numbers
+    return materialize(labelled.where(F.xxhash64("text") <= last).distinct(), "labelled_texts")
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, sequences: int = 80) -> DataFrame:

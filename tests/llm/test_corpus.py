@@ -155,3 +155,9 @@ def test_rare_insults_count_and_copies_do_not(spark):
     got = rows(toxicity.score_toxicity(asked, spark.createDataFrame([*plain, *rude, *copies], "doc_id long, text string, toxic int")))
     assert [(s.start, s.end) for s in got[1].spans] == [(6, 18)] and got[1].predicted == 1
     assert got[2].spans == [] and got[2].predicted == 0
+
+
+def test_small_shares_of_many_labels_still_give_a_sample(spark):
+    labelled = spark.range(300_000).selectExpr("cast(id as string) as text", "id % 2 as toxic")
+    assert 5 < toxicity.sample_texts(labelled, 20).count() < 40
+    assert toxicity.sample_texts(labelled.limit(50), 50).count() == 50
