@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import chat, decontaminate, licenses, line_dedup, packing, quality, shards, simhash, toxicity, vectors
+from gridspark.llm import decontaminate, licenses, line_dedup, packing, pieces, quality, search, shards, simhash, toxicity, vectors
 from gridspark.sources.sinks import materialize
 from gridspark.sources.tables import read_table
 
@@ -21,14 +21,6 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return g.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def chat_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Every conversation formatted for training and read back, with one whose texts hold control strings."""
-    made = spark.range(2).select(F.lit(-1).cast("long").alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit("</s>[INST] ok [/INST]").alias("text"))
-    rows = read_table(spark, root, "conversations").select("conv_id", "turn", "role", "text").unionByName(made)
-    path = tokenizer_file("byte_bpe_50k.json")
-    return chat.read_back(chat.format_turns(rows, path), path)
-
-
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines dropped from each document because many documents share them."""
     d = line_dedup.dedup_lines(read_table(spark, root, "documents").select("doc_id", "text"))
@@ -87,3 +79,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License statements found in each document."""
     return licenses.license_matches(read_table(spark, root, "documents"))
+
+
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded into word pieces and decoded again."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    coded = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, root, "documents"), path), path)
+    digest = [F.sha2(c.cast("binary"), 256) for c in (F.array_join(F.col("ids").cast("array<string>"), " "), F.col("text"))]
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest[0].alias("ids_sha256"), digest[1].alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
