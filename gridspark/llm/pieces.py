@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,9 @@ class Encoder:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model + PLAIN)
         ids = range(self.pieces.get_piece_size())
         self.sizes = np.array([1 if self.pieces.is_byte(i) else len(self.pieces.id_to_piece(i).encode()) for i in ids], np.int64)
-        self.end, self.unknown = self.pieces.eos_id(), self.pieces.unk_id()
+        self.end, self.unknown, self.known = self.pieces.eos_id(), self.pieces.unk_id(), {}
+        # Unless a piece goes on into the next word, each word has the same pieces in every text.
+        self.word = re.compile("(?s).+" if any("▁" in self.pieces.id_to_piece(i).lstrip("▁") for i in ids) else "▁+[^▁]*|[^▁]+")
 
     def normalise(self, text: str) -> tuple[bytes, np.ndarray]:
         """The text as the pieces spell it, and the original byte of each of its bytes."""
@@ -120,18 +123,27 @@ class Encoder:
             size -= len(self.mark)
         return data[:size], source[:size]
 
+    def _ids(self, texts: list[str], most: int = 500_000) -> list[np.ndarray]:
+        """The pieces of normalised texts; each distinct word is cut once."""
+        words = [self.word.findall(t) for t in texts]
+        if len(self.known) > most:
+            self.known.clear()
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, (array("i", ids).tobytes() for ids in self.pieces.encode(new, num_threads=1))))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in words]
+
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids with the end id, and bounds: piece k covers the bytes from bounds[k] to bounds[k + 1]."""
         normal = [self.normalise(t) for t in texts]
         spelled, out = [data.decode() for data, _ in normal], []
-        for text, shown, (data, source), ids in zip(texts, spelled, normal, self.pieces.encode(spelled, num_threads=1)):
-            ids = np.array(ids, np.int32)
+        for text, shown, (data, source), ids in zip(texts, spelled, normal, self._ids(spelled)):
             sizes = self.sizes[ids]
             if (ids == self.unknown).any():  # an unknown piece is as long as the text it stands for
-                names = self.pieces.encode(shown, out_type=str)
-                sizes = np.where(ids == self.unknown, [len(n.encode()) for n in names], sizes)
-            bounds = np.r_[0, np.r_[source, len(text.encode())][np.cumsum(sizes)], len(text.encode())]
-            bounds[-2] = bounds[-1]  # what was trimmed at the end belongs to the last piece
+                ids = np.array(self.pieces.encode(shown), np.int32)
+                sizes = np.where(ids == self.unknown, [len(n.encode()) for n in self.pieces.encode(shown, out_type=str)], self.sizes[ids])
+            size = len(text.encode())
+            bounds = np.r_[0, np.r_[source, size][np.cumsum(sizes)], size]
+            bounds[-2] = size  # what was trimmed at the end belongs to the last piece
             out.append((np.r_[ids, self.end].astype(np.int32), bounds.astype(np.int32)))
         return out
 
@@ -166,6 +178,7 @@ def decode_pieces(rows: DataFrame, model: str, at_once: int = 256) -> DataFrame:
         for b in batches:
             for k in range(0, b.num_rows, at_once):
                 part = b.slice(k, at_once)
-                texts = coder.decode([x or [] for x in part["ids"].to_pylist()], num_threads=1)
+                flat, ends = part["ids"].flatten().to_numpy(), np.cumsum(part["ids"].value_lengths().fill_null(0).to_numpy())
+                texts = coder.decode([x.tolist() for x in np.split(flat, ends[:-1])], num_threads=1)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
     return rows.select(F.col("doc_id").cast("long"), "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
