@@ -68,8 +68,8 @@ def reference_counts(docs: DataFrame, least: int = 40) -> DataFrame:
     return line_references(docs, least).groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
 
 
-def dedup_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, filter_keys: int = 2_000_000) -> DataFrame:
-    """Every row of ``docs`` with the kept text, n_lines and n_dropped.
+def dedup_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, filter_keys: int = 2_000_000, counts: bool = True) -> DataFrame:
+    """Every row of ``docs`` with the kept text and, with ``counts``, n_lines and n_dropped (in place of columns of those names).
 
     Lines found in ``min_docs`` documents stay only in the largest doc_id; a
     row without doc_id counts as smaller than all others. Rows may share one.
@@ -99,11 +99,13 @@ def dedup_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, filter_keys
                 lines, drop = (t or "").split("\n"), set(drop or ())
                 gone = {i for i, k in line_keys(t, least) if k in drop} if drop else ()
                 out.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
-            columns |= {c: pa.array([r[j] for r in out], t) for j, (c, t) in enumerate((("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())))}
+            made = (("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64()))[:3 if counts else 1]
+            columns |= {c: pa.array([r[j] for r in out], t) for j, (c, t) in enumerate(made)}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
+    docs = docs.drop("n_lines", "n_dropped") if counts else docs
     names = docs.columns
     found = docs.select("doc_id", "text").mapInArrow(hits, "key binary, doc_id long")
     drops = found.join(repeated, "key").where(~found.doc_id.eqNullSafe(F.col("keeper"))).groupBy(found.doc_id.alias("id")).agg(F.collect_set("key").alias("drop"))
-    kind = StructType([*(StructField("text", StringType()) if f.name == "text" else f for f in docs.schema), StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    kind = StructType([*(StructField("text", StringType()) if f.name == "text" else f for f in docs.schema), *([StructField("n_lines", LongType()), StructField("n_dropped", LongType())] if counts else [])])
     return docs.select(F.struct("*").alias("doc")).join(drops, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left").select("doc", "drop").mapInArrow(cut, kind)

@@ -44,16 +44,15 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     return m.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.col("items").cast("binary"), 256).alias("items_sha256"), "contaminated")
 
 
-def training_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts outside the held-out fifth."""
-    seen = labels.where(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) != 0)
-    return docs.select("doc_id", "text").join(seen, "doc_id").select("text", "toxic")
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A sample of the labelled texts outside the held-out fifth."""
+    return toxicity.labelled_texts(docs, labels.where(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) != 0))
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and toxic spans of every document."""
     docs = read_table(spark, root, "documents")
-    s = toxicity.score_toxicity(docs, training_labels(docs, read_table(spark, root, "labels")))
+    s = toxicity.score_toxicity(docs, training_texts(docs, read_table(spark, root, "labels")))
     held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     return s.select("doc_id", held.alias("held_out"), "score", "predicted", "spans")
 

@@ -127,7 +127,7 @@ def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, crowd: in
     """doc_id, fp and component_id (smallest doc_id reachable by links of at most ``radius`` bits).
 
     Null, empty and repeated texts have equal fingerprints and so share a
-    group. Equal fingerprints are compared once. Two fingerprints within the
+    group. Rows without doc_id, which must be below 2^62, name no group: one of only such rows has a null component_id. Equal fingerprints are compared once. Two fingerprints within the
     radius agree in one of radius + 1 blocks of bits, so only rows that share
     a block are compared. Of a block value shared by more than ``crowd``
     fingerprints, only rows that also agree in one of radius + 1 fields of the
@@ -139,7 +139,9 @@ def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, crowd: in
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(fps)], ["doc_id", "fp"])
 
     fps = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, fp long"), "fingerprints")
-    nodes = materialize(fps.groupBy("fp").agg(F.min("doc_id").alias("node")), "nodes")
+    # Fingerprints of documents without doc_id alone get a number beyond all ids.
+    spare = F.shiftrightunsigned(F.xxhash64("fp"), 2) + 2**62
+    nodes = materialize(fps.groupBy("fp").agg(F.coalesce(F.min("doc_id"), spare).alias("node")), "nodes")
     width = min(24, 64 // (radius + 1))
     narrow = min(24, (64 - width) // (radius + 1))
 
@@ -156,5 +158,6 @@ def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, crowd: in
     keyed = keyed.select("node", "fp", F.col("b.block").alias("block"), second.alias("second"))
     keyed = keyed.select("node", "fp", (F.shiftleft("block", 32) + F.col("second")).alias("block")).repartition("block").sortWithinPartitions("block")
     parts = connected(keyed.mapInArrow(_link_blocks(radius), "a long, b long"))
-    named = nodes.join(parts, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    named = nodes.join(parts, "node", "left").select("fp", F.coalesce("component", "node").alias("c"))
+    named = named.select("fp", F.when(F.col("c") < 2**62, F.col("c")).alias("component_id"))
     return fps.join(named, "fp").select("doc_id", "fp", "component_id")

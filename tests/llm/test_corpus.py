@@ -161,3 +161,36 @@ def test_small_shares_of_many_labels_still_give_a_sample(spark):
     labelled = spark.range(300_000).selectExpr("cast(id as string) as text", "id % 2 as toxic")
     assert 5 < toxicity.sample_texts(labelled, 20).count() < 40
     assert toxicity.sample_texts(labelled.limit(50), 50).count() == 50
+
+
+def test_spans_keep_their_place_behind_growing_letters(spark):
+    # Invented insult for the test; a dotted capital I becomes two characters in lower case.
+    labelled = [(f"you are a plain number {i} indeed", 0) for i in range(200)] + [(f"you zorgface number {i} indeed", 1) for i in range(40)]
+    docs = spark.createDataFrame([(1, "\u0130\u0130\u0130 a Zorgface!")], "doc_id long, text string")
+    span = toxicity.score_toxicity(docs, spark.createDataFrame(labelled, "text string, toxic int")).first().spans[0]
+    assert "\u0130\u0130\u0130 a Zorgface!"[span.start:span.end] == "Zorgface"
+
+
+def test_labels_find_their_texts_once(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (None, "c"), (6, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0), (6, None), (7, 1)], "doc_id long, toxic int")
+    found = {(r.text, r.toxic) for r in toxicity.labelled_texts(docs, labels).collect()}
+    assert found == {("a", 1), ("b", 0), (None, 0)} and toxicity.labelled_texts(docs, labels).count() == 3
+
+
+def test_stages_judge_rows_by_their_own_text_and_keep_columns(spark, tmp_path):
+    # Documents, an insult and a benchmark passage made up for the test.
+    passage = " ".join(f"q{k}" for k in range(20))
+    docs = spark.createDataFrame([(None, f"{passage} end", 1, 1, 1), (None, "clean words", 2, 2, 2), (5, passage, 3, 3, 3), (5, "other words", 4, 4, 4), (6, "a zorgface", 5, 5, 5), (None, "zorgface here", 6, 6, 6)],
+                                 "doc_id long, text string, gone int, n_lines int, row int")
+    labels = [(100 + i, i % 2, f"you {'zorgface' if i % 2 else 'plain'} number {i}") for i in range(200)]
+    more = docs.unionByName(spark.createDataFrame([(i, t, 0, 0, 0) for i, _, t in labels], docs.schema))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, x) for i, x, _ in labels], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = lambda df: sorted(r.gone for r in df.collect() if r.gone)
+    assert left(corpus_pipeline.drop_toxic(spark, more, str(tmp_path))) == [1, 2, 3, 4]
+    assert left(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == [2, 4, 5, 6]
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and all(r.n_lines == r.gone for r in out.collect())
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
