@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, loss_tokens long"
 
 # Lower-case words of Latin letters: the tokenizer takes each of them whole.
 LATIN = range(0xDF, 0x250)
@@ -19,7 +20,7 @@ PLAIN = re.compile(f"[a-z{chr(LATIN[0])}-\u00f6\u00f8-{chr(LATIN[-1])}]+")
 class WordCache:
     """Little-endian ids of whole texts; each distinct word is tokenized once."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -44,8 +45,9 @@ class WordCache:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         # The tokenizer ignores case, so fewer distinct words give the same ids;
-        # only texts that may hold its control strings keep their case.
-        split = [(t if b"<|" in t else t.lower()).split() for t in ((t or "").encode() for t in texts)]
+        # only texts that may hold its control strings keep their case, and those with accents
+        # of their own: some compose with a small letter only.
+        split = [(t if b"<|" in t or b"\xcc" in t or b"\xcd" in t else t.lower()).split() for t in ((t or "").encode() for t in texts)]
         if len(self.known) > self.most:
             self.known.clear()
         self._learn(set().union(*split).difference(self.known))
@@ -81,55 +83,66 @@ def fill_sequences(items: list[tuple[int, int]], limits: tuple[int, int, int]):
         yield made
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, limits: tuple[int, int, int] = (4096, 256, 4096), end_id: int = 2, pool: int = 512) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, limits: tuple[int, int, int] = (4096, 4096, 4096), end_id: int = 2, pool: int = 512, prompt: str | None = None) -> DataFrame:
     """Pieces of every document with their sequence and offset; ids are little-endian 32-bit.
 
-    Each task packs its own rows, ``pool`` documents at a time. What a task has
-    left at the end is split into sequences whose lengths are powers of two,
-    which need no padding. Null and empty texts are a lone end id.
+    ``limits`` bound a sequence's tokens, segments and loss-bearing tokens; it
+    is closed as soon as it reaches one of them. The text in the column
+    ``prompt``, if named, comes first in a document and bears no loss;
+    ``loss_tokens`` counts the others of a piece. Each task packs its own rows,
+    ``pool`` documents at a time. What a task has left at the end is split into
+    sequences whose lengths are powers of two, which need no padding. Null and
+    empty texts are a lone end id.
     """
     def pack(batches):
         cache, serial = WordCache(tokenizer), TaskContext.get().partitionId() << 36
-        held: list[tuple] = []
+        held: list[tuple] = []  # doc_id, ids not placed yet, tokens placed, all tokens, tokens without loss
 
         def rows(sequences):
             nonlocal serial
             out = []
             for made in sequences:
                 offset = 0
-                for (d, ids, first, total), s, n in made:
-                    out.append((d, first + s, n, total, serial, offset, ids[4 * s:4 * (s + n)]))
+                for (d, ids, first, total, quiet), s, n in made:
+                    out.append((d, first + s, n, total, serial, offset, ids[4 * s:4 * (s + n)], n - max(0, min(n, quiet - first - s))))
                     offset += n
                 serial += 1
-            kinds = [pa.int64()] * 6 + [pa.binary()]
+            kinds = [pa.binary() if c.endswith("binary") else pa.int64() for c in PIECES.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([r[j] for r in out], k) for j, k in enumerate(kinds)], [c.split()[0] for c in PIECES.split(", ")])
 
+        def room(sequence):
+            loss = sum(n - max(0, min(n, h[4] - h[2] - s)) for h, s, n in sequence)
+            return min(limits[0] - sum(n for _, _, n in sequence), limits[1] - len(sequence), limits[2] - loss)
+
         def packed(last):
             nonlocal held
-            made = [[(held[k], s, n) for k, s, n in q] for q in fill_sequences([(len(h[1]) // 4, len(h[1]) // 4) for h in held], limits)]
-            full = [q for q in made if sum(x[2] for x in q) == limits[0]]
-            rest = [x for q in made if sum(x[2] for x in q) < limits[0] for x in q]
+            needs = [(len(h[1]) // 4, h[3] - max(h[2], h[4])) for h in held]
+            full = [[(held[k], s, n) for k, s, n in q] for q in fill_sequences(needs, limits)]
+            rest = full.pop() if full and room(full[-1]) > 0 else []  # only the last can have room left
             if not last:
-                held = [(d, ids[4 * s:4 * (s + n)], first + s, total) for (d, ids, first, total), s, n in rest]
+                held = [(d, ids[4 * s:4 * (s + n)], first + s, total, quiet) for (d, ids, first, total, quiet), s, n in rest]
                 return full
-            while rest:
-                room = min(1 << (sum(x[2] for x in rest).bit_length() - 1), limits[0])
-                q = []
-                while room and len(q) < limits[1]:
-                    h, s, n = rest.pop(0)
-                    q.append((h, s, min(n, room)))
-                    if n > room:
-                        rest.insert(0, (h, s + room, n - room))
-                    room -= q[-1][2]
+            size = sum(n for _, _, n in rest)
+            while size:
+                wanted, q = 1 << (size.bit_length() - 1), []
+                size -= wanted
+                while wanted:
+                    h, s, n = rest.pop()
+                    q.append((h, s, min(n, wanted)))
+                    if n > wanted:
+                        rest.append((h, s + wanted, n - wanted))
+                    wanted -= q[-1][2]
                 full.append(q)
             return full
 
         for b in batches:
-            ids, texts = b["doc_id"].to_pylist(), b["text"].to_pylist()
-            for i in range(0, len(ids), pool):
-                for d, x in zip(ids[i:i + pool], cache.encode(texts[i:i + pool])):
-                    x += end_id.to_bytes(4, "little")
-                    held.append((d, x, 0, len(x) // 4))
+            for i in range(0, b.num_rows, pool):
+                part = b.slice(i, pool)
+                before = cache.encode(part["prompt"].to_pylist())
+                for d, p, x in zip(part["doc_id"].to_pylist(), before, cache.encode(part["text"].to_pylist())):
+                    x = p + x + end_id.to_bytes(4, "little")
+                    held.append((d, x, 0, len(x) // 4, len(p) // 4))
                 yield rows(packed(False))
         yield rows(packed(True))
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    quiet = F.lit(None).cast("string") if prompt is None else F.col(prompt)
+    return docs.select("doc_id", "text", quiet.alias("prompt")).mapInArrow(pack, PIECES)

@@ -93,7 +93,7 @@ def test_large_benchmarks_are_searched_in_parts(spark):
 def test_pieces_rebuild_documents(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    data = [*ODD, *((10 + i, f"It's text number {i}, don't <|endoftext|> stop! " * (i * 9), "a") for i in range(60))]
+    data = [*ODD, *((10 + i, f"It's text number {i}, don't <|endoftext|> stop! " * (i * 9), "a") for i in range(60)), (90, "J\u030c T\u0308 E\u0301 \u00c9", "a")]
     out = packing.pack_documents(spark.createDataFrame(data, "doc_id long, text string, start string").coalesce(2), path).collect()
     coder = Tokenizer.from_file(path)
     for d, t, _ in data:
@@ -103,7 +103,34 @@ def test_pieces_rebuild_documents(spark):
         own = sorted((p for p in out if p.sequence_id == q), key=lambda p: p.offset)
         total = sum(p.length for p in own)
         assert [p.offset for p in own] == [sum(x.length for x in own[:k]) for k in range(len(own))]
-        assert total <= 4096 and len(own) <= 256 and total & (total - 1) == 0
+        assert total <= 4096 and total & (total - 1) == 0
+
+
+def test_short_texts_fill_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('five short words make ', id % 9) as text").coalesce(1)
+    sizes = [r.n for r in packing.pack_documents(docs, path).groupBy("sequence_id").sum("length").toDF("q", "n").collect()]
+    assert sum(n == 4096 for n in sizes) >= len(sizes) - 12 and all(n & (n - 1) == 0 for n in sizes)
+
+
+def test_sequences_keep_every_limit(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Instructions and answers made up for the test.
+    data = [(i, "please answer " * (i % 40), "yes " * (1 + i * 7 % 90), None) for i in range(700)]
+    docs = spark.createDataFrame(data, "doc_id long, prompt string, text string, ids string").coalesce(1)
+    limits = (256, 6, 100)
+    out = packing.pack_documents(docs, path, limits, prompt="prompt").collect()
+    used = {}
+    for p in out:
+        q = used.setdefault(p.sequence_id, [0, 0, 0])
+        q[0], q[1], q[2] = q[0] + p.length, q[1] + 1, q[2] + p.loss_tokens
+    assert all(x <= y for q in used.values() for x, y in zip(q, limits))
+    assert sum(any(x == y for x, y in zip(q, limits)) for q in used.values()) >= len(used) - 8
+    assert {k: sum(q[k] == limits[k] for q in used.values()) > 0 for k in range(3)}[2]
+    for d, p, t, _ in data:
+        own = sorted((x for x in out if x.doc_id == d), key=lambda x: x.start)
+        assert [x.start for x in own] == [sum(y.length for y in own[:k]) for k in range(len(own))]
+        assert sum(x.length for x in own) == own[0].doc_tokens and sum(x.loss_tokens for x in own) == len(t.split()) + 1
 
 
 def test_chat_round_trip(spark):
