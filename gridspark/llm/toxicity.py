@@ -178,7 +178,7 @@ def scored(docs: DataFrame, columns: list[str], labelled: DataFrame, sample: int
     curve = fit_logistic(np.array([r.x for r in known]), y) if len(set(y)) == 2 else None
 
     def score(batches):
-        for b in batches:
+        for b in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
             x, spans = [], []
             for t in b["text"].to_pylist():
                 found, p = tagged(t)
