@@ -18,13 +18,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridspark.functions.scalar import epoch_seconds
+from gridspark.operators.clean import complete_cases
 from gridspark.operators.ordering import holdout, key_hash, with_row_index
 from gridspark.operators.stats import balanced_weights, classification_report
 from gridspark.plans import features, inputs
 from gridspark.plans.grids import label_grid_template, pack_dense_grid, scatter_to_grid
-from gridspark.schema import KEY, LTD_MODEL_INDICATORS, USDM_MODEL_INDICATORS
+from gridspark.schema import INDICATORS, KEY, LTD_MODEL_INDICATORS, USDM_MODEL_INDICATORS
 from gridspark.session import new_work_dir, work_dir
-from gridspark.sources.sinks import write_grid, write_table
+from gridspark.sources.arrays import write_array_files
+from gridspark.sources.sinks import materialize, write_grid, write_table
 
 USDM_FEATURES = ["time_s", "lat", "lon", *USDM_MODEL_INDICATORS, "LTD"]
 LTD_FEATURES = ["time_s", "lat", "lon", *LTD_MODEL_INDICATORS]
@@ -37,6 +40,9 @@ FOREST = {"numTrees": 100, "maxDepth": 30, "maxBins": 32, "impurity": "gini",
           "minInstancesPerNode": 1, "subsamplingRate": 1.0, "bootstrap": True,
           "cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 
+# Rows that a forest is fitted on at most, about; the reports and predictions always cover all.
+FIT_ROWS = 30_000
+
 # Fitted models of this process, by (tables folder, its version, model name): saved paths.
 _FITTED: dict[tuple[str, int, str], dict[str, str]] = {}
 
@@ -69,21 +75,39 @@ def class_index(train: DataFrame, label: str) -> DataFrame:
     return classes.withColumn("__idx", (F.row_number().over(Window.orderBy("__cls")) - 1).cast("double"))
 
 
-def fit_forest(train: DataFrame, feature_cols: list[str], label: str, seed: int = 42,
+def training_sample(train: DataFrame, label: str, max_rows: int, seed: int = 42, weight: str = "__w") -> DataFrame:
+    """At most about ``max_rows`` rows of ``train`` with their weights, chosen by a hash of the key.
+
+    Half of them are dealt evenly over the classes and half by class size, so a
+    rare class keeps its rows. A class weighs ``n / (classes * class count)``
+    over all rows of ``train``; its sampled rows share the weight of those left out.
+    """
+    classes = balanced_weights(train, label).withColumn("k", F.count("*").over(Window.partitionBy())) \
+        .withColumn("n", F.sum("n_rows").over(Window.partitionBy()))
+    share = F.least(F.lit(1.0), max_rows / 2 / F.col("k") / F.col("n_rows") + max_rows / 2 / F.col("n"))
+    classes = classes.select(F.col(label).alias("__cls"), "n_rows", "weight", share.alias("share"))
+    rows = train.join(F.broadcast(classes), F.col(label) == F.col("__cls")).where(key_hash(seed) <= F.col("share") * F.lit(2.0 ** 63))
+    kept = rows.groupBy("__cls").agg(F.count("*").alias("kept"))
+    return rows.join(F.broadcast(kept), "__cls").withColumn(weight, F.col("weight") * F.col("n_rows") / F.col("kept")) \
+        .select(*train.columns, weight)
+
+
+def fit_forest(train: DataFrame, feature_cols: list[str], label: str, seed: int = 42, weight: str | None = None,
                **overrides) -> tuple[PipelineModel, DataFrame]:
     """Fit a class-balanced random forest; returns the model and its class index.
 
-    Each class weighs ``n / (classes * class count)``; classes may be any
-    integers (-1 included) and are indexed for the learner.
+    Rows weigh what the column ``weight`` says, or each class
+    ``n / (classes * class count)``; classes may be any integers (-1 included)
+    and are indexed for the learner.
     """
     idx = class_index(train, label)
-    weights = balanced_weights(train, label).select(F.col(label).alias("__cls"), F.col("weight").alias("__w"))
-    rows = (train.join(F.broadcast(idx), F.col(label) == F.col("__cls"))
-            .join(F.broadcast(weights), "__cls"))
+    rows = train.join(F.broadcast(idx), F.col(label) == F.col("__cls"))
+    if weight is None:
+        rows = rows.join(F.broadcast(balanced_weights(train, label).select(F.col(label).alias("__cls"), F.col("weight").alias("__w"))), "__cls")
     settings = dict(FOREST)
     settings.update(overrides)
     settings.setdefault("featureSubsetStrategy", str(max(1, math.floor(math.sqrt(len(feature_cols))))))
-    forest = RandomForestClassifier(featuresCol="__features", labelCol="__idx", weightCol="__w",
+    forest = RandomForestClassifier(featuresCol="__features", labelCol="__idx", weightCol=weight or "__w",
                                     predictionCol="__pred_idx", probabilityCol="__prob",
                                     rawPredictionCol="__raw", seed=seed, **settings)
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="__features", handleInvalid="error")
@@ -113,10 +137,8 @@ def _fitted(spark: SparkSession, root: str, name: str, frame_fn, feature_cols, l
     split.write.mode("overwrite").parquet(frame_path)
     frame = spark.read.parquet(frame_path)
     train = frame.filter(train_filter) if train_filter is not None else frame.filter(~F.col("holdout"))
-    n = train.count()
-    if n > max_rows:
-        train = train.filter(key_hash(seed) < int(max_rows / n * 2 ** 63))
-    model, idx = fit_forest(train, feature_cols, label, seed)
+    train = materialize(training_sample(train, label, max_rows, seed), "training_sample")
+    model, idx = fit_forest(train, feature_cols, label, seed, "__w")
     model.write().overwrite().save(f"{work}/model")
     idx.write.mode("overwrite").parquet(f"{work}/classes")
     _FITTED[key] = {"work": work, "frame": frame_path, "model": f"{work}/model", "classes": f"{work}/classes"}
@@ -179,15 +201,28 @@ def written_predictions(spark: SparkSession, root: str, date: str | None = None)
     return grid.select(*KEY, "USDM")
 
 
+def usdm_prediction_array_files(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The predicted grid as one NetCDF classic file a week in ``folder``, returned with their contents.
+
+    Weeks without any prediction have files too, all NaN. A new run replaces
+    the files, by default in one folder per tables folder under the checkpoint root.
+    """
+    folder = folder or work_dir(spark, "usdm_prediction_files", root)
+    return write_array_files(usdm_prediction_tiles(spark, root), folder).select("time", F.col("n_valid").alias("n_predicted"), "content")
+
+
 def usdm_prediction_tiles(spark: SparkSession, root: str) -> DataFrame:
     """The predicted grid packed into one dense row-major array per week."""
     return pack_dense_grid(written_predictions(spark, root), "USDM", "USDM")
 
 
+def _ltd_model(spark: SparkSession, root: str) -> dict[str, str]:
+    return _fitted(spark, root, "ltd_forest", features.ltd_training_frame, LTD_FEATURES, "LTD")
+
+
 def ltd_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Holdout report of the long-term-class forest on its 12 features."""
-    paths = _fitted(spark, root, "ltd_forest", features.ltd_training_frame, LTD_FEATURES, "LTD")
-    frame, model, idx = _load(spark, paths)
+    frame, model, idx = _load(spark, _ltd_model(spark, root))
     return classification_report(predict(model, idx, frame.filter(F.col("holdout"))), "LTD", "prediction")
 
 
@@ -198,3 +233,21 @@ def usdm_classifier_date_holdout(spark: SparkSession, root: str, split_date: str
                     USDM_FEATURES, "USDM", train_filter=F.col("time") < cut)
     frame, model, idx = _load(spark, paths)
     return classification_report(predict(model, idx, frame.filter(F.col("time") >= cut)), "USDM", "prediction")
+
+
+def usdm_gap_weeks_predicted(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted classes where the long-term class is missing, so that maps of predictions have no empty weeks.
+
+    Two forests in a chain: the first predicts the long-term class from the
+    row's percentiles, the second takes it as a feature in place of the
+    observed one. Neither was trained on these rows. ``observed`` is the
+    current class, null where there is none.
+    """
+    known = inputs.ltd_grid(spark, root).where("LTD is not null").select(*KEY)
+    rows = complete_cases(features.weekly_percentiles(spark, root), INDICATORS).join(known, KEY, "left_anti")
+    rows = materialize(rows.withColumn("time_s", epoch_seconds("time")), "gap_rows")
+    for column, paths in (("LTD", _ltd_model(spark, root)), ("USDM", _usdm_model(spark, root))):
+        _, model, idx = _load(spark, paths)
+        rows = predict(model, idx, rows, column).withColumn(column, F.col(column).cast("int"))
+    observed = inputs.labels(spark, root).select(*KEY, F.col("USDM").alias("observed"))
+    return rows.select(*KEY, "LTD", "USDM").join(observed, KEY, "left")

@@ -1,4 +1,4 @@
-"""Parallel ingest of NetCDF classic files into grid tiles.
+"""NetCDF classic files: parallel ingest into grid tiles, and tiles saved as files.
 
 The files arrive as rows (path, content), from a table or from Spark's
 ``binaryFile`` reader, so any store works. Each task decodes its own files, one
@@ -8,11 +8,16 @@ at a time, into tiles: one variable at one time step over a block of cells.
 from __future__ import annotations
 
 import struct
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridspark.sources.sinks import materialize
 
 TILES = ("path string, variable string, time timestamp_ntz, lats array<double>, lons array<double>, "
          "cells array<double>, cut_short boolean")
@@ -111,3 +116,57 @@ def ingest_arrays(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
     return files.select("path", "content").mapInArrow(run, TILES)
+
+
+def encode_netcdf(variable: str, time: np.datetime64, lats: np.ndarray, lons: np.ndarray, cells: np.ndarray) -> bytes:
+    """A NetCDF classic file with one variable at one time; missing cells are NaN.
+
+    ``time`` is the record dimension, of length 1, as in the files that
+    :func:`decode_netcdf` reads, so further times could be appended.
+    """
+    def text(value: str) -> bytes:
+        raw = value.encode()
+        return struct.pack(">i", len(raw)) + raw + b"\0" * (-len(raw) % 4)
+
+    def attributes(values: dict[str, str]) -> bytes:
+        return struct.pack(">ii", 12 if values else 0, len(values)) + b"".join(text(k) + struct.pack(">i", 2) + text(v) for k, v in values.items())
+    days = np.array([(np.datetime64(time, "us") - np.datetime64("1900-01-01", "us")) / np.timedelta64(1, "D")])
+    dims = [("time", 0), ("lat", len(lats)), ("lon", len(lons))]
+    # Name, dimensions, attributes, the format's number for the kind, values; those over time come last.
+    stored = [("lat", [1], {"units": "degrees_north"}, 6, np.asarray(lats, ">f8")), ("lon", [2], {"units": "degrees_east"}, 6, np.asarray(lons, ">f8")),
+              ("time", [0], {"units": "days since 1900-01-01"}, 6, days.astype(">f8")), (variable, [0, 1, 2], {}, 5, np.asarray(cells, ">f4"))]
+
+    def header(starts: list[int]) -> bytes:
+        out = b"CDF\2" + struct.pack(">iii", 1, 10, len(dims)) + b"".join(text(n) + struct.pack(">i", size) for n, size in dims)
+        out += attributes({}) + struct.pack(">ii", 11, len(stored))
+        for (name, over, notes, kind, values), start in zip(stored, starts):
+            out += text(name) + struct.pack(f">{len(over) + 1}i", len(over), *over) + attributes(notes) + struct.pack(">iiq", kind, values.nbytes, start)
+        return out
+    first = len(header([0] * len(stored)))
+    return header([first + sum(v[4].nbytes for v in stored[:k]) for k in range(len(stored))]) + b"".join(v[4].tobytes() for v in stored)
+
+
+def write_array_files(tiles: DataFrame, folder: str) -> DataFrame:
+    """Save each tile as a file in ``folder`` and return the files: time, name, n_valid and content.
+
+    ``tiles`` has variable, time, lats, lons and cells, one row a file. A file
+    is written under a name of its own and then moved to its place, so a task
+    that runs again, or a later run, replaces it whole. Files of times that
+    ``tiles`` lacks stay. ``folder`` may lie in any store that Arrow's file
+    systems reach from the executors.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, place = pa.fs.FileSystem.from_uri(folder)
+        store.create_dir(place)
+        for batch in batches:
+            for row in batch.to_pylist():
+                cells = np.array([np.nan if x is None else x for x in row["cells"]], float)
+                name = f"{row['variable']}_{row['time']:%Y-%m-%d}.nc"
+                part = f"{place}/.{name}-{uuid.uuid4().hex}"
+                with store.open_output_stream(part) as out:
+                    out.write(encode_netcdf(row["variable"], np.datetime64(row["time"]), row["lats"], row["lons"], cells))
+                store.move(part, f"{place}/{name}")
+                yield pa.RecordBatch.from_arrays([pa.array([row["time"]], pa.timestamp("us")), pa.array([name]), pa.array([int(np.isfinite(cells).sum())])], ["time", "name", "n_valid"])
+    listed = materialize(tiles.select("variable", "time", "lats", "lons", "cells").mapInArrow(run, "time timestamp_ntz, name string, n_valid long"), "array_file_names")
+    files = tiles.sparkSession.read.format("binaryFile").option("pathGlobFilter", "*.nc").load(folder)
+    return listed.join(files.select(F.element_at(F.split("path", "/"), -1).alias("name"), "content"), "name").select("time", "name", "n_valid", "content")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from gridspark.operators.ordering import holdout
 from gridspark.plans import features, layers, models
+from gridspark.sources.arrays import ingest_arrays
+from gridspark.sources.tiles import unpack_tiles
 
 
 def _check_report(report, truth_counts: dict[int, int]):
@@ -44,6 +48,19 @@ def test_usdm_forest_reports_and_grid(spark, data_root):
 
     tiles = models.usdm_prediction_tiles(spark, root).collect()
     assert all(len(t.cells) == len(t.lats) * len(t.lons) for t in tiles)
+    files = models.usdm_prediction_array_files(spark, root).collect()
+    read = ingest_arrays(spark.createDataFrame([(str(r.time), r.content) for r in files], "path string, content binary"))
+    back = unpack_tiles(read, "USDM").select("time", "lat", "lon", F.nanvl("USDM", F.lit(None)).cast("int").alias("USDM"))
+    assert back.exceptAll(grid).count() == grid.exceptAll(back).count() == 0
+    counts = {r.time: r["count"] for r in frame.groupBy("time").count().collect()}
+    assert {r.time: r.n_predicted for r in files} == {t.time: counts.get(t.time, 0) for t in tiles}
+
+    gaps = models.usdm_gap_weeks_predicted(spark, root).collect()
+    assert gaps and {r.LTD for r in gaps} <= {0, 1, 2} and {r.USDM for r in gaps} <= set(every)
+    assert not {(r.time, r.lat, r.lon) for r in gaps} & {tuple(r) for r in frame.select("time", "lat", "lon").collect()}
+    seen = [(r.USDM, r.observed) for r in gaps if r.observed is not None]
+    assert len(seen) < 100 or sum(a == b for a, b in seen) > max(Counter(b for _, b in seen).values())
+
     layer = layers.usdm_predicted_map_layer(spark, root)
     for r in layer.collect():
         assert (r.USDM is None) == (r.color is None)
@@ -69,3 +86,13 @@ def test_balanced_weights_come_from_training_rows(spark, data_root):
     assert abs(sum(r.n_rows * r.weight for r in w) - total) < 1e-6
     n = features.usdm_training_frame(spark, root).count()
     assert total == n - round(0.2 * n)
+
+
+def test_sampled_rows_carry_the_weight_of_their_class(spark):
+    # Keys and classes made up for the test; class 4 is rare.
+    rows = spark.range(40_000).selectExpr("timestamp_ntz'2001-01-02' as time", "double(id) as lat", "0D as lon", "case when id < 30 then 4 when id % 4 = 0 then 1 else -1 end as USDM")
+    total = {r.USDM: r.w for r in models.training_sample(rows, "USDM", 3000).groupBy("USDM").agg(F.sum("__w").alias("w")).collect()}
+    assert set(total) == {-1, 1, 4} and all(abs(w - 40_000 / 3) < 1e-6 for w in total.values())
+    sample = models.training_sample(rows, "USDM", 3000)
+    assert sample.where("USDM = 4").count() == 30 and 1800 < sample.count() < 3200
+    assert models.training_sample(rows, "USDM", 10**9).count() == 40_000
