@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.schema import KEY, OBS_VARS
@@ -40,10 +40,6 @@ def drop_singleton_axis(df: DataFrame, axis: str = "ens") -> DataFrame:
             .filter(F.col("ens_check").isNull()).drop("ens_check", axis))
 
 
-def _row_struct(columns: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in columns])
-
-
 def dedupe_grid(df: DataFrame, columns: list[str], what: str) -> tuple[DataFrame, DataFrame]:
     """One row per key, failing on keys whose repeated rows differ.
 
@@ -52,13 +48,14 @@ def dedupe_grid(df: DataFrame, columns: list[str], what: str) -> tuple[DataFrame
     with their distinct rows, and ``clean`` raises an error if it is computed
     while such keys exist.
     """
-    row = _row_struct(columns)
-    grouped = df.groupBy(*KEY).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    conflict = ~F.col("lo").eqNullSafe(F.col("hi"))
-    clean = grouped.select(
-        *KEY,
-        F.when(conflict, F.raise_error(F.lit(f"{what}: a key carries two different rows")))
-        .otherwise(F.col("lo")).alias("row")).select(*KEY, "row.*")
+    # Plain columns, so that hash aggregates suffice: rows differ if some column has two values, or one and a NULL.
+    stats = [f(F.col(c)).alias(f"{c}__{name}") for c in columns for name, f in (("lo", F.min), ("hi", F.max), ("n", F.count))]
+    grouped = df.groupBy(*KEY).agg(F.count("*").alias("rows"), *stats)
+    conflict = F.lit(False)
+    for c in columns:
+        conflict = conflict | F.coalesce(F.col(f"{c}__lo") != F.col(f"{c}__hi"), F.lit(False)) | ((F.col(f"{c}__n") > 0) & (F.col(f"{c}__n") < F.col("rows")))
+    checked = F.when(conflict, F.raise_error(F.lit(f"{what}: a key carries two different rows")).cast("boolean")).otherwise(F.lit(True))
+    clean = grouped.where(checked).select(*KEY, *[F.col(f"{c}__lo").alias(c) for c in columns])
     bad_keys = grouped.filter(conflict).select(*KEY)
     quarantine = df.join(bad_keys, KEY, "left_semi").dropDuplicates()
     return clean, quarantine

@@ -42,20 +42,38 @@ def _checked(value: Column, conflict: Column, what: str) -> Column:
     ).otherwise(value)
 
 
+# Classes stand beside their release in one number, so that plain hash aggregates find the winning
+# row: the release above, the class in the lower bits, 0 for a missing class.
+_CLASS_BITS = 8
+_CLASS_SHIFT = 100
+
+
+def _packed(label: str) -> Column:
+    value = F.coalesce(F.col(label).cast("bigint") + _CLASS_SHIFT, F.lit(0))
+    return F.shiftleft(F.col("release").cast("bigint"), _CLASS_BITS) + value
+
+
+def _unpacked(packed: Column) -> Column:
+    value = packed.bitwiseAND((1 << _CLASS_BITS) - 1)
+    return F.when(value > 0, value - _CLASS_SHIFT).cast("int")
+
+
 def current_labels(releases: DataFrame, label: str = "USDM") -> DataFrame:
     """The current class of every cell-week: the row of its greatest release wins.
 
     A later NULL erases an earlier class.  Output: key, class, ``release``,
     ``issued_at``.  The job fails if a release conflicts with itself.
+    Classes lie between -99 and 155.
+
+    One shuffle by cell-week serves two aggregates: per release, whose smallest
+    and greatest class must agree, and over the releases.
     """
-    hist = label_history(releases, label=label)
-    last = F.element_at("entries", -1)
-    return hist.select(
-        *KEY,
-        _checked(last["label"], F.col("conflict"), "current labels").cast("int").alias(label),
-        last["release"].alias("release"),
-        F.col("latest_issue.issued_at").alias("issued_at"),
-    )
+    rows = releases.select(*KEY, "release", _packed(label).alias("p"), "issued_at").repartition(*KEY)
+    per = rows.groupBy(*KEY, "release").agg(F.min("p").alias("lo"), F.max("p").alias("p"), F.max("issued_at").alias("issued_at"))
+    best = per.groupBy(*KEY).agg(F.max("p").alias("p"), F.max(F.col("lo") != F.col("p")).alias("conflict"),
+                                 F.max_by("issued_at", "release").alias("issued_at"))
+    return best.select(*KEY, _checked(_unpacked(F.col("p")), F.col("conflict"), "current labels").alias(label),
+                       F.shiftright("p", _CLASS_BITS).alias("release"), "issued_at")
 
 
 def first_issue_labels(releases: DataFrame, label: str = "USDM") -> DataFrame:
@@ -66,6 +84,13 @@ def first_issue_labels(releases: DataFrame, label: str = "USDM") -> DataFrame:
                        first["release"].alias("release"))
 
 
+def first_and_current(releases: DataFrame, label: str = "USDM") -> DataFrame:
+    """The class first issued and the current one of every cell-week; fails like :func:`current_labels`."""
+    hist = label_history(releases, label=label)
+    now = _checked(F.element_at("entries", -1)["label"], F.col("conflict"), "first and current labels")
+    return hist.select(*KEY, F.element_at("entries", 1)["label"].cast("int").alias("first"), now.cast("int").alias("current"))
+
+
 def labels_as_of(releases: DataFrame, as_of: int | None, label: str = "USDM") -> DataFrame:
     """The label grid as it stood after release ``as_of`` (all releases if None)."""
     hist = label_history(releases, as_of=as_of, label=label)

@@ -123,9 +123,7 @@ def interpolate_time(source: DataFrame, targets: DataFrame, columns: list[str],
         out.append(((vb - va) / span * offset + va).alias(c))
         if keep_ends:
             ends += [va.alias(f"{c}__a"), vb.alias(f"{c}__b")]
-    if keep_ends:
-        ends += [(F.col(time_col) == F.col("a")).alias("at_a"), (F.col(time_col) == F.col("b")).alias("at_b")]
-    end_names = ([n for c in columns for n in (f"{c}__a", f"{c}__b")] + ["at_a", "at_b"]) if keep_ends else []
+    end_names = [n for c in columns for n in (f"{c}__a", f"{c}__b")] if keep_ends else []
     return (line.select(*CELL, time_col, "tag", *extra, *out, *ends)
             .filter(F.col("tag") != F.lit(_SOURCE))
             .select(time_col, *CELL, *extra, *columns, *end_names))

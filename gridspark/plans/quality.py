@@ -86,16 +86,14 @@ def sentinel_blend_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per observed indicator: weekly values interpolated from a -999 month,
     those equal to -999 (masked later) and the blended rest that survive masking.
 
-    A target that falls exactly on a month is judged by that month alone.
+    Both months that a value is computed from count, also for a week that falls on one of them.
     """
     weekly = features.obs_weekly_interpolated(spark, root, keep_ends=True)
     sentinel = F.lit(SENTINEL)
     aggs = []
     for c in OBS_VARS:
         va, vb = F.col(f"{c}__a"), F.col(f"{c}__b")
-        ends = (F.when(F.col("at_a"), va == sentinel).when(F.col("at_b"), vb == sentinel)
-                .otherwise((va == sentinel) | (vb == sentinel)))
-        touched = F.coalesce(ends, F.lit(False)) & F.col(c).isNotNull()
+        touched = F.coalesce((va == sentinel) | (vb == sentinel), F.lit(False)) & F.col(c).isNotNull()
         aggs += [F.sum(touched.cast("bigint")).alias(f"{c}__t"),
                  F.sum((touched & (F.col(c) == sentinel)).cast("bigint")).alias(f"{c}__m")]
     sums = weekly.agg(*aggs)

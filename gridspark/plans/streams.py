@@ -158,15 +158,23 @@ def usdm_weekly_class_area_stream(spark: SparkSession, root: str, work: str | No
             return
         current = spark.read.parquet(labels).filter(F.col("year").isin(years) & F.col("USDM").isNotNull())
         per_week = current.groupBy("time", "USDM").agg(F.count("*").alias("n_cells"))
-        _replace_years(per_week, counts, f"{work}/staging/counts/{batch_id}")
+        # A row without class for each year, or a year that lost its last class would keep its old counts.
+        touched = spark.range(1).select(F.explode(F.array(*[F.lit(y) for y in years])).alias("y")) \
+            .selectExpr("make_timestamp_ntz(y, 1, 1, 0, 0, 0) AS time", "CAST(NULL AS INT) AS USDM", "0L AS n_cells")
+        _replace_years(per_week.unionByName(touched), counts, f"{work}/staging/counts/{batch_id}")
 
     run_available_now(file_stream(spark, table_path(root, "usdm_releases"), max_files), process,
                       f"{work}/checkpoint")
-    out = spark.read.parquet(counts).select("time", "USDM", "n_cells")
+    out = spark.read.parquet(counts).where("USDM IS NOT NULL").select("time", "USDM", "n_cells")
     total = F.sum("n_cells").over(Window.partitionBy("time"))
     return out.withColumn("share", F.col("n_cells") / total)
 
 
+# The schema is given to the reader: a table of alerts without any has no file to take it from.
+ALERTS = ("time timestamp_ntz, lat double, lon double, release long, USDM int, previous_usdm int, "
+          "previous_release long, issued_at timestamp, batch_id long")
+
+
 def usdm_revision_stream(spark: SparkSession, root: str, work: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Alerts for releases that restate a past cell-week with a different class.
@@ -199,7 +207,7 @@ def usdm_revision_stream(spark: SparkSession, root: str, work: str | None = None
                              F.col("previous_usdm").cast("int").alias("previous_usdm"),
                              "previous_release", "issued_at")
         if _exists(spark, alerts):
-            seen = spark.read.parquet(alerts).filter(F.col("batch_id") != batch_id) \
+            seen = spark.read.schema(ALERTS).parquet(alerts).filter(F.col("batch_id") != batch_id) \
                 .select(*KEY, "release")
             found = found.join(seen, [*KEY, "release"], "left_anti")
         (found.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -207,8 +215,8 @@ def usdm_revision_stream(spark: SparkSession, root: str, work: str | None = None
 
     run_available_now(file_stream(spark, table_path(root, "usdm_releases"), max_files), process,
                       f"{work}/checkpoint")
-    return spark.read.parquet(alerts).select(*KEY, "release", "USDM", "previous_usdm",
-                                             "previous_release", "issued_at")
+    found = spark.read.schema(ALERTS).parquet(alerts) if _exists(spark, alerts) else spark.createDataFrame([], ALERTS)
+    return found.drop("batch_id")
 
 
 # ---------------------------------------------------------------- SPEI tiles

@@ -3,6 +3,7 @@ and re-sends rows ends in the same tables as the batch jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -115,3 +116,29 @@ def test_a_batch_stopped_during_the_swap_is_completed(spark, scratch_dir):
     spark.read.parquet(table).limit(0).withColumn("year", F.lit(1999)).write.mode("overwrite").partitionBy("year").parquet(table)
     streams.upsert_labels(later, table, f"{scratch_dir}/staging/1")
     assert spark.read.parquet(table).count() == 3
+
+
+def _release(spark, folder, number, rows):
+    """Deliver one release, made up for the test, as a file of the feed."""
+    rows = [(dt.datetime.fromisoformat(day), float(lat), 0.5, c, number, dt.datetime.strptime(str(number), "%Y%m%d")) for day, lat, c in rows]
+    (spark.createDataFrame(rows, "time timestamp_ntz, lat double, lon double, USDM int, release long, issued_at timestamp")
+     .coalesce(1).write.mode("append").parquet(f"{folder}/usdm_releases.parquet"))
+
+
+def test_releases_without_revisions_come_first(spark, scratch_dir):
+    _release(spark, scratch_dir, 20010104, [("2001-01-02", 1, 2), ("2001-01-02", 2, None)])
+    work = f"{scratch_dir}/work"
+    assert streams.usdm_revision_stream(spark, scratch_dir, work=work).count() == 0
+    _release(spark, scratch_dir, 20010111, [("2001-01-09", 1, 2)])
+    assert streams.usdm_revision_stream(spark, scratch_dir, work=work).count() == 0
+    _release(spark, scratch_dir, 20010118, [("2001-01-02", 1, 3), ("2001-01-02", 2, 0), ("2001-01-09", 1, 2)])
+    got = streams.usdm_revision_stream(spark, scratch_dir, work=work).collect()
+    assert sorted((r.lat, r.USDM, r.previous_usdm, r.previous_release) for r in got) == [(1.0, 3, 2, 20010104), (2.0, 0, None, 20010104)]
+
+
+def test_a_year_that_loses_its_last_class_loses_its_counts(spark, scratch_dir):
+    _release(spark, scratch_dir, 20010104, [("2001-01-02", 1, 2), ("2000-12-26", 1, 1)])
+    work = f"{scratch_dir}/work"
+    assert streams.usdm_weekly_class_area_stream(spark, scratch_dir, work=work).count() == 2
+    _release(spark, scratch_dir, 20010111, [("2001-01-02", 1, None)])
+    assert [r.USDM for r in streams.usdm_weekly_class_area_stream(spark, scratch_dir, work=work).collect()] == [1]
