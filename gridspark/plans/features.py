@@ -140,3 +140,19 @@ def usdm_weekly_features_table(spark: SparkSession, root: str, output: str | Non
         write_grid(usdm_weekly_features(spark, root, mask_first), path)
         _FEATURE_TABLES[key] = path
     return spark.read.parquet(path).select(*KEY, "USDM", "LTD", *INDICATORS)
+
+
+def half_degree_regrid(spark: SparkSession, root: str, degrees: float = 0.5) -> DataFrame:
+    """The weekly features on coarser cells of ``degrees``: mean percentiles and the most frequent classes.
+
+    ``lat`` and ``lon`` are the coarse cell's centre and ``n_cells`` its fine
+    cells. Of equally frequent classes the higher counts. A coarse cell has a
+    few dozen fine ones, so gathering their classes stays small.
+    """
+    def most_frequent(label: str):
+        seen = F.collect_list(label)
+        counts = F.transform(F.array_distinct(seen), lambda c: F.struct(F.size(F.filter(seen, lambda x: x == c)).alias("n"), c.alias("c")))
+        return F.array_max(counts)["c"].alias(label)
+    centre = [((F.floor(F.col(c) / degrees) + 0.5) * degrees).alias(c) for c in ("lat", "lon")]
+    feats = usdm_weekly_features_table(spark, root).select("time", *centre, "USDM", "LTD", *INDICATORS)
+    return feats.groupBy(*KEY).agg(F.count("*").cast("int").alias("n_cells"), most_frequent("USDM"), most_frequent("LTD"), *[F.avg(c).alias(c) for c in INDICATORS])

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from gridspark.operators.clean import clean_ltd_grid, clean_obs_grid
 from gridspark.plans import inputs
-from gridspark.schema import KEY, OBS_VARS, SPEI_VARS
+from gridspark.schema import DEFAULT_MONTH, KEY, OBS_VARS, SPEI_VARS
 from gridspark.session import new_work_dir
-from gridspark.sources.arrays import ingest_arrays
+from gridspark.sources.arrays import ingest_arrays, read_time
 from gridspark.sources.sinks import write_grid, write_table
 from gridspark.sources.tables import read_table
 from gridspark.sources.tiles import (flatten_tiles, malformed_tiles, pack_grid, parse_tiles,
@@ -154,3 +154,14 @@ def grid_coordinate_axes(spark: SparkSession, root: str) -> DataFrame:
 def array_file_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Monthly indicators in their original array files, decoded into tiles; files cut short are marked."""
     return ingest_arrays(read_table(spark, root, "array_files"))
+
+
+def array_files_month(spark: SparkSession, root: str, month: str = DEFAULT_MONTH, output: str | None = None) -> DataFrame:
+    """One month of the indicators straight from the original array files.
+
+    Files that can't be read, or whose missing bytes may hold the month, are
+    listed in ``problems`` below ``output``.
+    """
+    grid, problems = read_time(read_table(spark, root, "array_files"), month, ["SPI3", "SRI1"])
+    write_table(problems, f"{output or new_work_dir(spark, 'array_files_month')}/problems")
+    return grid

@@ -457,6 +457,16 @@ SELECT '{c}' AS feature, CAST(year(time) AS INTEGER) AS year, count(*) AS n_rows
 FROM train GROUP BY year(time)""" for c in USDM_MODEL) + ")"
 
 
+HALF_DEGREE_REGRID = _with(*WEEKLY_PCT_CTES, CURRENT_LABELS_CTE, LTD_CLEAN_CTE, FEATURES_CTE) + f""",
+coarse AS (SELECT * REPLACE (floor(lat * 2) / 2 + 0.25 AS lat, floor(lon * 2) / 2 + 0.25 AS lon) FROM feats),
+means AS (SELECT time, lat, lon, CAST(count(*) AS INTEGER) AS n_cells, {_cols(ALL, "avg({c}) AS {c}")} FROM coarse GROUP BY time, lat, lon),
+""" + ",".join(f"""
+top_{c} AS (SELECT time, lat, lon, arg_max({c}, n * 100 + {c}) AS {c} FROM
+  (SELECT time, lat, lon, {c}, count(*) AS n FROM coarse WHERE {c} IS NOT NULL GROUP BY ALL) GROUP BY time, lat, lon)""" for c in ("USDM", "LTD")) + f"""
+SELECT time, lat, lon, n_cells, USDM, LTD, {_cols(ALL, "{c}")}
+FROM means LEFT JOIN top_USDM USING (time, lat, lon) LEFT JOIN top_LTD USING (time, lat, lon)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL text for every job whose result SQL states exactly."""
     return {
@@ -494,6 +504,7 @@ def oracle_queries() -> dict[str, str]:
         "obs_weekly_percentiles_mask_first": OBS_WEEKLY_PERCENTILES_MASK_FIRST,
         "spei12_percentile_vs_class": SPEI12_PERCENTILE_VS_CLASS,
         "usdm_weekly_features": USDM_WEEKLY_FEATURES,
+        "half_degree_regrid": HALF_DEGREE_REGRID,
         "usdm_training_frame": USDM_TRAINING_FRAME,
         "training_row_positions": TRAINING_ROW_POSITIONS,
         "ltd_weekly_features": LTD_WEEKLY_FEATURES,

@@ -49,3 +49,6 @@ DEFAULT_HALF_CELL = 0.03125
 
 # Default date of the single-week map.
 DEFAULT_MAP_DATE = "2017-08-29"
+
+# Month read from the array files when none is chosen.
+DEFAULT_MONTH = "2017-08-01"

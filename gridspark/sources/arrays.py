@@ -80,6 +80,81 @@ class Header:
         return out if fill is None else np.where(out == fill[0], np.nan, out)
 
 
+    def steps(self) -> Iterator[np.datetime64]:
+        """The times of the file, in the unit that its time variable declares; ends where the file was cut."""
+        unit, start = self.variables["time"]["attributes"]["units"].split(" since ")
+        size = {"days": 86_400_000_000, "hours": 3_600_000_000, "minutes": 60_000_000, "seconds": 1_000_000}[unit]
+        start = np.datetime64(start.strip().replace(" ", "T"), "us")
+        recorded = self.variables["time"]["recorded"]
+        for values in (self.values("time", k) for k in range(self.records)) if recorded else [self.values("time")]:
+            yield from (start + np.timedelta64(round(v * size), "us") for v in values)
+
+    def step(self, name: str, k: int) -> np.ndarray:
+        """The cells of a variable over (time, lat, lon) at its k-th time; no other time is decoded."""
+        v = self.variables[name]
+        if v["recorded"]:
+            return self.values(name, k)
+        size = int(np.prod(v["shape"][1:], dtype=int))
+        one = {**v, "shape": [size], "start": v["start"] + k * size * np.dtype(v["kind"]).itemsize}
+        self.variables = {**self.variables, "": one}
+        return self.values("")
+
+
+# What content that is no such file, or lacks the expected axes, makes the decoder raise.
+UNREADABLE = (struct.error, KeyError, IndexError, ValueError, TypeError, OverflowError, MemoryError)
+
+
+def cells_at(data: bytes | None, time: np.datetime64, variables: list[str]) -> tuple[dict | None, str | None]:
+    """One time of a file: lats, lons and the chosen variables, and what stands in the way of it.
+
+    Both are None for a file without that time. A missing variable is None.
+    A file that was cut short counts if it still holds all values of that time.
+    """
+    try:
+        file, found = Header(data or b""), None
+        lats, lons = file.values("lat"), file.values("lon")
+        known = [n for n in variables if file.variables.get(n, {}).get("dims") == ["time", "lat", "lon"]]
+    except UNREADABLE:
+        return None, "unreadable"
+    try:
+        found = next((k for k, t in enumerate(file.steps()) if t == time), None)
+        if found is None:
+            return None, None
+        return {"lats": lats, "lons": lons, **{n: file.step(n, found) if n in known else None for n in variables}}, None
+    except struct.error:
+        return None, "cut short"
+    except UNREADABLE:
+        return None, "unreadable"
+
+
+def read_time(files: DataFrame, time: str, variables: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(grid, problems): one time of all array files, without decoding the others.
+
+    ``files`` has file_id, path and content. The grid has a row for every cell
+    of the files that hold ``time``, NULL where a value is missing; of files
+    with the same cell the greatest file_id counts. ``problems`` lists the
+    files that can't be read or whose missing bytes may hold that time.
+    """
+    kinds = {"file_id": pa.int64(), "path": pa.string(), "problem": pa.string(), **{n: pa.list_(pa.float64()) for n in ("lats", "lons", *variables)}}
+    wanted = np.datetime64(time, "us")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, path, content in zip(batch["file_id"], batch["path"], batch["content"]):
+                cells, problem = cells_at(content.as_py(), wanted, variables)
+                if cells or problem:
+                    row = {"file_id": number.as_py(), "path": path.as_py(), "problem": problem, **(cells or {})}
+                    yield pa.RecordBatch.from_arrays([pa.array([row.get(n)], kind) for n, kind in kinds.items()], list(kinds))
+    lists = ", ".join(f"`{n}` array<double>" for n in ("lats", "lons", *variables))
+    found = materialize(files.select("file_id", "path", "content").mapInArrow(run, f"file_id long, path string, problem string, {lists}"), "array_files_time")
+    row, column = F.col("pos") / F.size("lons"), F.col("pos") % F.size("lons")
+    cells = found.where("problem IS NULL").select("*", F.explode(F.sequence(F.lit(0), F.size("lats") * F.size("lons") - 1)).alias("pos"))
+    values = F.struct(*[F.nanvl(F.get(n, F.col("pos")), F.lit(None)).alias(n) for n in variables])
+    cells = cells.select("file_id", F.get("lats", F.floor(row).cast("int")).alias("lat"), F.get("lons", column).alias("lon"), values.alias("v"))
+    grid = cells.groupBy("lat", "lon").agg(F.max_by("v", "file_id").alias("v"))
+    return grid.select(F.to_timestamp_ntz(F.lit(time)).alias("time"), "lat", "lon", "v.*"), found.where("problem IS NOT NULL").select("file_id", "path", "problem")
+
+
 def decode_netcdf(data: bytes | None) -> Iterator[tuple]:
     """(variable, time, lats, lons, cells, cut_short) of each variable over (time, lat, lon).
 
@@ -89,13 +164,11 @@ def decode_netcdf(data: bytes | None) -> Iterator[tuple]:
     try:
         file = Header(data or b"")
         lats, lons = file.values("lat"), file.values("lon")
-        start = np.datetime64(file.variables["time"]["attributes"]["units"].removeprefix("days since ")[:10], "us")
-        for record in range(file.records):
-            time = start + np.timedelta64(round(float(file.values("time", record)[0]) * 86_400_000_000), "us")
-            for name, v in file.variables.items():
-                if v["dims"] == ["time", "lat", "lon"]:
-                    yield name, time, lats, lons, file.values(name, record), False
-    except struct.error:
+        names = [n for n, v in file.variables.items() if v["dims"] == ["time", "lat", "lon"]]
+        for k, time in enumerate(file.steps()):
+            for name in names:
+                yield name, time, lats, lons, file.step(name, k), False
+    except UNREADABLE:
         yield None, None, None, None, None, True
 
 
@@ -103,8 +176,8 @@ def ingest_arrays(files: DataFrame) -> DataFrame:
     """Tiles of all ``files`` (columns path and content).
 
     Cells are row-major: element ``i * len(lons) + j`` lies at ``lats[i]``,
-    ``lons[j]``; missing values are NaN. A file that is null, empty, cut short
-    or no NetCDF classic file adds one row with ``cut_short`` set and no cells.
+    ``lons[j]``; missing values are NaN. A file that is null, empty, cut short,
+    without these axes or no NetCDF classic file adds one row with ``cut_short`` set and no cells.
     """
     kinds = [pa.string(), pa.string(), pa.timestamp("us"), *[pa.list_(pa.float64())] * 3, pa.bool_()]
     names = [c.split()[0] for c in TILES.split(", ")]
