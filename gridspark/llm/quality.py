@@ -62,7 +62,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, roun
     labels = labels.where("quality is not null").select("doc_id", "quality")
     marked = seen.join(labels, "doc_id"), seen.join(labels, "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
     rows = [r for part in marked for r in part.orderBy(F.xxhash64("doc_id")).limit(sample).select("x", "quality").collect()]
-    x, y = np.array([r.x for r in rows]).reshape(len(rows), -1), np.array([-1 if r.quality is None else r.quality for r in rows])
+    x, y = np.array([r.x for r in rows]).reshape(len(rows), -1 if rows else 1), np.array([-1 if r.quality is None else r.quality for r in rows])
     known, split = y >= 0, len(text_view(""))
     model = None
     if len(set(y[known])) == 2:

@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.operators.components import connected_components
 from gridspark.sources.sinks import materialize
 
 
@@ -103,26 +104,6 @@ def _link_blocks(radius: int):
     return link
 
 
-def connected(edges: DataFrame) -> DataFrame:
-    """(node, component) of every linked node; component is the smallest node reachable.
-
-    Alternates large-star and small-star steps, each written to the shared folder.
-    """
-    e = materialize(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct(), "links")
-    seen = None
-    while True:
-        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        big = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        low = big.groupBy("u").agg(F.min("v").alias("m"))
-        small = big.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        e = materialize(small.union(low).distinct(), "links")
-        now = e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == seen:
-            return e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        seen = now
-
-
 def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, crowd: int = 2000) -> DataFrame:
     """doc_id, fp and component_id (smallest doc_id reachable by links of at most ``radius`` bits).
 
@@ -157,7 +138,7 @@ def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, crowd: in
     second = F.explode(F.when(F.col("full").isNull(), F.array(F.lit(0).cast("long"))).otherwise(second))
     keyed = keyed.select("node", "fp", F.col("b.block").alias("block"), second.alias("second"))
     keyed = keyed.select("node", "fp", (F.shiftleft("block", 32) + F.col("second")).alias("block")).repartition("block").sortWithinPartitions("block")
-    parts = connected(keyed.mapInArrow(_link_blocks(radius), "a long, b long"))
+    parts = connected_components(keyed.mapInArrow(_link_blocks(radius), "a long, b long"))
     named = nodes.join(parts, "node", "left").select("fp", F.coalesce("component", "node").alias("c"))
     named = named.select("fp", F.when(F.col("c") < 2**62, F.col("c")).alias("component_id"))
     return fps.join(named, "fp").select("doc_id", "fp", "component_id")

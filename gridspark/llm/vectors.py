@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.simhash import connected, merge_labels
+from gridspark.llm.simhash import merge_labels
+from gridspark.operators.components import connected_components
 from gridspark.sources.sinks import materialize
 
 
@@ -79,7 +80,7 @@ def vector_groups(table: DataFrame, cosine: float = 0.98, per_cell: int = 2000,
         far = np.flatnonzero(labels != np.arange(len(names)))
         return pd.concat([pd.DataFrame({"node": an, "links": links, "other": an}), pd.DataFrame({"node": names[far], "links": 0, "other": names[labels[far]]})])
     found = materialize(left.unionByName(right).groupBy(*group, "i", "j").applyInPandas(compare, "node long, links long, other long"), "near")
-    parts = connected(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    parts = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = distinct.join(links, "node", "left").join(parts, "node", "left").select(
         F.xxhash64(key).alias("h"), F.col("label").alias("l"), F.col("embedding").alias("e"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))

@@ -47,3 +47,8 @@ def test_quality_separates_noise(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
     got = {r.doc_id: r.keep for r in quality.score_quality(docs, labels).collect()}
     assert all(got[i] == bool(i % 2) for i in range(200)) and len(got) == 201
+
+
+def test_quality_of_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
+    assert quality.score_quality(docs, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
