@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.llm.batches import in_parts
 from gridspark.sources.sinks import materialize
 
 # ASCII letters are lower-cased, digits kept, every other ASCII byte separates words.
@@ -41,7 +42,7 @@ def build_index(docs: DataFrame, block_words: int = 400_000) -> DataFrame:
 
     def index(batches):
         ids, starts, words = [], [0], []
-        for b in batches:
+        for b in in_parts(batches):
             for d, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()):
                 words += words_of(t)
                 ids.append(d)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from gridspark.llm.batches import in_parts
 from gridspark.sources.sinks import materialize
 
 SPACE = " \t\n\v\f\r"
@@ -57,7 +58,7 @@ def line_keys(text: str | None, least: int):
 def line_references(docs: DataFrame, least: int = 40) -> DataFrame:
     """One row (key, doc_id) for each distinct long line of a document."""
     def refs(batches):
-        for b in batches:
+        for b in in_parts(batches):
             rows = [(k, d) for d, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()) for k in {k for _, k in line_keys(t, least)}]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())], ["key", "doc_id"])
     return docs.select("doc_id", "text").mapInArrow(refs, "key binary, doc_id long")
@@ -87,13 +88,13 @@ def dedup_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, filter_keys
         shards = spark.sparkContext.broadcast(built)
 
     def hits(batches):
-        for b in batches:
+        for b in in_parts(batches):
             rows = [(k, d) for d, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()) for k in {k for _, k in line_keys(t, least)}
                     if shards is None or int.from_bytes(k[8:], "little") in shards.value[k[0] & 15]]
             yield pa.RecordBatch.from_arrays([pa.array([r[j] for r in rows], t) for j, t in enumerate((pa.binary(), pa.int64()))], ["key", "doc_id"])
 
     def cut(batches):
-        for b in batches:
+        for b in in_parts(batches):
             out, columns = [], dict(zip(names, b["doc"].flatten()))
             for t, drop in zip(columns["text"].to_pylist(), b["drop"].to_pylist()):
                 lines, drop = (t or "").split("\n"), set(drop or ())

@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.llm.batches import in_parts
 from gridspark.operators.components import connected_components
 from gridspark.sources.sinks import materialize
 
@@ -115,7 +116,7 @@ def simhash_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, crowd: in
     other bits are: by the same argument no link is lost.
     """
     def prints(batches):
-        for b in batches:
+        for b in in_parts(batches):
             fps = np.array([fingerprint(t, shingle) for t in b["text"].to_pylist()], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(fps)], ["doc_id", "fp"])
 

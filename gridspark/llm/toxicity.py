@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from gridspark.llm.batches import in_parts
 from gridspark.llm.quality import fit_logistic, predict
 from gridspark.sources.sinks import materialize
 
@@ -170,7 +171,7 @@ def scored(docs: DataFrame, columns: list[str], labelled: DataFrame, sample: int
         return found, marginals(found, model.value[1]) if found else np.zeros(0)
 
     def sums(batches):
-        for b in batches:
+        for b in in_parts(batches):
             x = [summary(t, *tagged(t)) for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), b["toxic"]], ["x", "toxic"])
     known = labelled.mapInArrow(sums, "x array<double>, toxic int").collect()
@@ -178,7 +179,7 @@ def scored(docs: DataFrame, columns: list[str], labelled: DataFrame, sample: int
     curve = fit_logistic(np.array([r.x for r in known]), y) if len(set(y)) == 2 else None
 
     def score(batches):
-        for b in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
+        for b in in_parts(batches):
             x, spans = [], []
             for t in b["text"].to_pylist():
                 found, p = tagged(t)
