@@ -41,7 +41,8 @@ def drought_regions(cells: DataFrame, block: tuple[int, int, int] = (32, 64, 64)
     """``cells`` (columns code and value) with ``event``, the smallest code that each is linked to.
 
     ``block`` is the extent of a block in weeks, rows and columns, so a task
-    holds at most their product of cell-weeks at once.
+    holds at most their product of cell-weeks at once. ``open_sides`` has two bits
+    an axis, in the order of ``SHIFTS``: no neighbour before or after the cell inside its block.
     """
     extent = dict(zip(SHIFTS, block))
     keys = [F.floor(part_of(F.col("code"), a) / n).alias(a) for a, n in extent.items()]
@@ -49,23 +50,26 @@ def drought_regions(cells: DataFrame, block: tuple[int, int, int] = (32, 64, 64)
     def label(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("code", ignore_index=True)
         codes = group["code"].to_numpy()
-        a, b = [], []
-        for shift in SHIFTS.values():
+        a, b, sides = [], [], np.full(len(codes), 63, np.int32)
+        for axis, shift in enumerate(SHIFTS.values()):
             at = np.searchsorted(codes, codes + (1 << shift))
             found = np.flatnonzero(codes[np.minimum(at, len(codes) - 1)] == codes + (1 << shift))
             a.append(found)
             b.append(at[found])
+            sides[found] -= 2 << 2 * axis
+            sides[at[found]] -= 1 << 2 * axis
         roots = codes[local_components(len(codes), np.concatenate(a), np.concatenate(b))]
-        return pd.DataFrame({"code": codes, "value": group["value"], "root": roots})
+        return pd.DataFrame({"code": codes, "value": group["value"], "root": roots, "open_sides": sides})
 
-    labelled = materialize(cells.select("code", "value", *keys).groupBy(*extent).applyInPandas(label, "code long, value int, root long"), "regions")
+    labelled = materialize(cells.select("code", "value", *keys).groupBy(*extent).applyInPandas(label, "code long, value int, root long, open_sides int"), "regions")
     # Links across borders: the first layer of a block against the last layer of the block before it.
     before = [F.when(part_of(F.col("code"), a) % n == 0, F.col("code") - (1 << SHIFTS[a])) for a, n in extent.items()]
     last = [part_of(F.col("code"), a) % n == n - 1 for a, n in extent.items()]
     first = labelled.select(F.col("root").alias("a"), F.explode(F.array_compact(F.array(*before))).alias("code"))
     links = first.join(labelled.where(last[0] | last[1] | last[2]).select("code", F.col("root").alias("b")), "code").select("a", "b")
     merged = connected_components(links)
-    return labelled.join(merged, labelled["root"] == merged["node"], "left").select("code", "value", F.coalesce("component", "root").alias("event"))
+    return labelled.join(merged, labelled["root"] == merged["node"], "left") \
+        .select("code", "value", F.coalesce("component", "root").alias("event"), "open_sides")
 
 
 def drought_event_catalog(spark: SparkSession, root: str, min_class: int = 1, step: float = 0.0625,
