@@ -97,3 +97,25 @@ def classification_report(pairs: DataFrame, truth: str, pred: str) -> DataFrame:
                             F.col("total").alias("support"), F.lit(3e300).alias("o"))
     out = reduce(DataFrame.unionByName, [rows, acc, macro, weighted])
     return out.orderBy("o").drop("o")
+
+
+def grouped_scores(pairs: DataFrame, group: str, truth: str, pred: str) -> DataFrame:
+    """Per ``group``: ``n`` rows, ``accuracy``, ``macro_f1`` (plain mean over true and predicted classes) and ``weighted_f1`` (by true support).
+
+    0 / 0 counts as 0. Classes are added up in ascending order, so equal predictions give equal scores to the last bit.
+    """
+    cross = pairs.groupBy(group, F.col(truth).alias("t"), F.col(pred).alias("p")).agg(F.count("*").alias("n"))
+    hit = F.when(F.col("t") == F.col("p"), F.col("n")).otherwise(0)
+    sides = F.array(F.struct(F.col("t").alias("c"), F.col("n").alias("support"), F.lit(0).alias("predicted"), hit.alias("tp")),
+                    F.struct(F.col("p").alias("c"), F.lit(0).alias("support"), F.col("n").alias("predicted"), F.lit(0).alias("tp")))
+    per = cross.select(group, F.inline(sides)).groupBy(group, "c").agg(*[F.sum(x).alias(x) for x in ("support", "predicted", "tp")])
+    classes = per.groupBy(group).agg(F.array_sort(F.collect_list(F.struct("c", "support", "predicted", "tp"))).alias("classes"))
+
+    def total(value):
+        return F.aggregate("classes", F.lit(0.0), lambda sum_, c: sum_ + value(c))
+
+    def f1(c):
+        return 2 * c["tp"] / (c["support"] + c["predicted"])
+    n = total(lambda c: c["support"])
+    return classes.select(group, n.cast("bigint").alias("n"), (total(lambda c: c["tp"]) / n).alias("accuracy"),
+                          (total(f1) / F.size("classes")).alias("macro_f1"), (total(lambda c: f1(c) * c["support"]) / n).alias("weighted_f1"))

@@ -154,6 +154,11 @@ def _usdm_model(spark: SparkSession, root: str) -> dict[str, str]:
     return _fitted(spark, root, "usdm_forest", features.usdm_training_frame, USDM_FEATURES, "USDM")
 
 
+def usdm_forest(spark: SparkSession, root: str) -> tuple[DataFrame, PipelineModel, DataFrame]:
+    """The training frame with its ``holdout`` flag, the fitted drought-class forest and its class index."""
+    return _load(spark, _usdm_model(spark, root))
+
+
 def usdm_classifier(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Train the drought-class forest, write its results and return the holdout report.
 

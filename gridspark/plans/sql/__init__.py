@@ -466,6 +466,15 @@ top_{c} AS (SELECT time, lat, lon, arg_max({c}, n * 100 + {c}) AS {c} FROM
 SELECT time, lat, lon, n_cells, USDM, LTD, {_cols(ALL, "{c}")}
 FROM means LEFT JOIN top_USDM USING (time, lat, lon) LEFT JOIN top_LTD USING (time, lat, lon)"""
 
+USDM_ANALOG_WEEKS = _with(CURRENT_LABELS_CTE) + """,
+pairs AS (
+  SELECT a.time, b.time AS analog_time, avg(abs(a.USDM - b.USDM)) AS mean_diff, count(*) AS n_cells
+  FROM cur a JOIN cur b ON a.lat = b.lat AND a.lon = b.lon AND b.time <= a.time - INTERVAL 364 DAY
+  WHERE a.USDM IS NOT NULL AND b.USDM IS NOT NULL GROUP BY ALL)
+SELECT time, CAST(row_number() OVER (PARTITION BY time ORDER BY mean_diff, analog_time DESC) - 1 AS INT) AS position,
+       analog_time, mean_diff, n_cells
+FROM pairs QUALIFY position < 5"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL text for every job whose result SQL states exactly."""
@@ -482,6 +491,7 @@ def oracle_queries() -> dict[str, str]:
         "cell_class_history": CELL_CLASS_HISTORY,
         "cell_longest_drought_spell": CELL_LONGEST_DROUGHT_SPELL,
         "usdm_week_over_week_changes": USDM_WEEK_OVER_WEEK_CHANGES,
+        "usdm_analog_weeks": USDM_ANALOG_WEEKS,
         "usdm_ltd_crosstab": USDM_LTD_CROSSTAB,
         "usdm_class_style": USDM_CLASS_STYLE,
         "label_week_axis": LABEL_WEEK_AXIS,
