@@ -62,6 +62,34 @@ def test_rows_without_or_with_repeated_ids_keep_their_place(spark):
     assert [r[2] for r in got[4:]] == ["", "", "", "", line]
 
 
+def test_line_index_follows_added_and_removed_documents(spark, scratch_dir):
+    # Texts made up for the test: each line is shared by some of the documents.
+    lines = [f"Shared line number {k} is long enough to be counted." for k in range(30)]
+    rng = np.random.default_rng(4)
+    data = [(i, "\n".join([f"own {i}", *(lines[k] for k in rng.integers(0, 30, 6))])) for i in range(60)]
+    docs = spark.createDataFrame([*data, (100, None), (101, "")], "doc_id long, text string")
+    first, more = docs.where("doc_id < 25 or doc_id > 99"), docs.where("doc_id between 25 and 59")
+
+    def plain(rows):
+        held = {k: [d for d, t in rows if t and k in t] for k in lines}
+        gone = {(d, k) for k, ds in held.items() if len(ds) >= 5 for d in ds if d != max(ds)}
+        return {d: "\n".join(x for x in (t or "").split("\n") if (d, x) not in gone) for d, t in rows}
+
+    def state(folder):
+        return {bytes(r.key): r.n_docs for r in spark.read.parquet(f"{folder}/counts").where("n_docs > 0").collect()}
+    a, b, c = (f"{scratch_dir}/{v}" for v in "abc")
+    line_dedup.update_line_index(spark, a, added=first)
+    line_dedup.update_line_index(spark, b, a, added=more)
+    line_dedup.update_line_index(spark, c, b, removed=more)
+    for folder, now in ((a, first), (b, docs), (c, first)):
+        for bound in (10**6, 0):
+            got = {r.doc_id: r.text for r in line_dedup.dedup_lines(now, index=folder, filter_keys=bound).collect()}
+            assert got == plain([tuple(r) for r in now.collect()])
+    assert state(a) == state(c) != state(b)
+    kept = [sum(sum(map(len, line_dedup.CuckooFilter.from_bytes(r["filter"]).slots)) for r in spark.read.parquet(f"{f}/filters").collect()) for f in (a, b, c)]
+    assert kept[0] == kept[2] < kept[1] == sum(n >= 5 for n in state(b).values())
+
+
 def test_cuckoo_filter_forgets_removed_keys():
     keys = [int.from_bytes(hashlib.md5(bytes([i % 256, i // 256])).digest()[:8], "little") for i in range(2000)]
     f = line_dedup.CuckooFilter(1000)
