@@ -136,7 +136,8 @@ def dedup_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, filter_keys
     """
     spark = docs.sparkSession
     index = index or update_line_index(spark, new_work_dir(spark, "line_index"), added=docs, least=least, min_docs=min_docs)
-    repeated = spark.read.parquet(f"{index}/counts").where(F.col("n_docs") >= min_docs).select("key")
+    # Both tables of keys are written, so that Spark knows their size and can send small ones to the lines: a very common line then stays spread.
+    repeated = materialize(spark.read.parquet(f"{index}/counts").where(F.col("n_docs") >= min_docs).select("key"), "repeated_keys")
     shards = None
     if repeated.count() <= filter_keys:
         shards = spark.sparkContext.broadcast({r["shard"]: CuckooFilter.from_bytes(r["filter"]) for r in spark.read.parquet(f"{index}/filters").collect()})
@@ -162,7 +163,7 @@ def dedup_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, filter_keys
     names = docs.columns
     found = docs.select("doc_id", "text").mapInArrow(hits, "key binary, doc_id long")
     found = materialize(found.join(repeated, "key"), "repeated_lines")
-    keepers = found.groupBy("key").agg(F.max("doc_id").alias("keeper"))
+    keepers = materialize(found.groupBy("key").agg(F.max("doc_id").alias("keeper")), "line_keepers")
     drops = found.join(keepers, "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("key").alias("drop"))
     kind = StructType([*(StructField("text", StringType()) if f.name == "text" else f for f in docs.schema), *([StructField("n_lines", LongType()), StructField("n_dropped", LongType())] if counts else [])])
     return docs.select(F.struct("*").alias("doc")).join(drops, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left").select("doc", "drop").mapInArrow(cut, kind)
