@@ -97,10 +97,10 @@ def sentinel_blend_audit(spark: SparkSession, root: str) -> DataFrame:
         aggs += [F.sum(touched.cast("bigint")).alias(f"{c}__t"),
                  F.sum((touched & (F.col(c) == sentinel)).cast("bigint")).alias(f"{c}__m")]
     sums = weekly.agg(*aggs)
-    rows = [sums.select(F.lit(c).alias("feature"),
-                        F.coalesce(F.col(f"{c}__t"), F.lit(0)).alias("touched"),
-                        F.coalesce(F.col(f"{c}__m"), F.lit(0)).alias("masked")) for c in OBS_VARS]
-    out = reduce(DataFrame.unionByName, rows)
+    # One row becomes one per indicator; a union of selections would interpolate once for each.
+    rows = [F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(f"{c}__t"), F.lit(0)).alias("touched"),
+                     F.coalesce(F.col(f"{c}__m"), F.lit(0)).alias("masked")) for c in OBS_VARS]
+    out = sums.select(F.inline(F.array(*rows)))
     return out.select("feature", "touched", "masked", (F.col("touched") - F.col("masked")).alias("blended"))
 
 
