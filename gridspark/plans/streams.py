@@ -12,13 +12,16 @@ counting.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.operators.clean import clean_obs_grid
 from gridspark.operators.percentile import mask_missing, percentile_rank
 from gridspark.operators.temporal import interpolate_time
-from gridspark.schema import CELL, KEY, OBS_VARS, SPEI_VARS
+from gridspark.plans import inputs
+from gridspark.schema import CELL, CELL_ID, KEY, OBS_VARS, SPEI_VARS
 from gridspark.session import work_dir
 from gridspark.sources.tables import nan_to_null, table_path
 from gridspark.sources.tiles import flatten_tiles, malformed_tiles, parse_tiles
@@ -350,10 +353,14 @@ def refresh_obs_percentiles(spark: SparkSession, work: str) -> None:
         obs = spark.read.parquet(state)
         month_axis = obs.select("time").distinct()
         # The same checks as the batch cleaning: one member, no conflicting rows.
-        cells, _ = clean_obs_grid(obs.filter(F.col("bucket").isin(buckets)).drop("bucket"), OBS_VARS)
-        weekly = interpolate_time(cells, spark.read.parquet(times), OBS_VARS, source_times=month_axis,
-                                  unique_keys=True)
-        ranked = percentile_rank(mask_missing(weekly, OBS_VARS), OBS_VARS).withColumn("bucket", _cell_bucket())
+        rows, weeks = obs.filter(F.col("bucket").isin(buckets)).drop("bucket"), spark.read.parquet(times)
+        n_weekly = rows.count() * weeks.count() / month_axis.count()
+        # Each bucket is cut into parts of its own, so that a task writes files for few buckets.
+        parts = OBS_CELL_BUCKETS * max(1, math.ceil(n_weekly / inputs.ROWS_PER_PARTITION / len(buckets)))
+        rows = rows.withColumn(CELL_ID, F.pmod(F.xxhash64(*[F.col(c) for c in CELL]), F.lit(parts))).repartition(parts, CELL_ID)
+        cells, _ = clean_obs_grid(rows, OBS_VARS, [CELL_ID, *KEY])
+        weekly = interpolate_time(cells, weeks, OBS_VARS, source_times=month_axis, unique_keys=True, by=[CELL_ID, *CELL])
+        ranked = percentile_rank(mask_missing(weekly, OBS_VARS), OBS_VARS, [CELL_ID, *CELL]).drop(CELL_ID).withColumn("bucket", _cell_bucket())
         stage = f"{work}/staging/refresh-{abs(hash(tuple(sorted(buckets))))}"
         ranked.write.mode("overwrite").parquet(stage)
         (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
