@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.scalar import digamma, epoch_seconds, format_score, from_epoch_seconds, recode
 from gridspark.functions.scalar import severity_category, severity_color
+from gridspark.operators import information
 from gridspark.operators.information import fractional_information, mutual_information, rank_features
 from gridspark.operators.ordering import holdout, with_row_index
 from gridspark.operators.percentile import percentile_rank, to_percentile
@@ -112,6 +113,19 @@ def test_mutual_information_matches_brute_force_over_buckets(spark):
         assert got == pytest.approx(_brute_mi(x, y), rel=0.03, abs=1e-3)
 
 
+def test_mutual_information_counts_across_buckets_and_moves_each_value_once(spark):
+    rng = np.random.default_rng(3)
+    y = np.where(np.arange(900) % 180 == 7, 5, rng.integers(0, 2, 900))  # five rows of class 5, far apart
+    x = (rng.random(900) + y) / 6
+    df = spark.createDataFrame([(i, int(c), float(v)) for i, (c, v) in enumerate(zip(y, x))], "id int, cls int, x double")
+    got = [mutual_information(df, ["x"], "cls", ["id"], n_buckets=n).collect()[0].mi_nats for n in (1, 4, 90)]
+    assert got == pytest.approx([got[0]] * 3, rel=1e-12)
+    assert got[0] == pytest.approx(_brute_mi(x, y), rel=0.03, abs=1e-2)
+    points = spark.range(900, numPartitions=2).selectExpr("id % 3 AS cls", "id AS z0")
+    pieces = information._deal(points, [np.array([300, 600])]).collect()
+    assert len(pieces) <= 6 and sorted(v for p in pieces for v in information._unpack(p.z)) == list(range(900))
+
+
 def test_digamma_is_accurate():
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
