@@ -57,3 +57,9 @@ def test_merge_keeps_keys_of_all_tables_or_of_any(spark):
 def test_sentinel_audit_interpolates_once(spark, data_root):
     plan = _plan(quality.sentinel_blend_audit(spark, f"{data_root}/sf0.001"))
     assert plan.count("Exchange hashpartitioning(cell_id") == 1
+
+
+@pytest.mark.parametrize("name", ["usdm_weekly_features", "obs_weekly_percentiles", "monthly_indicator_percentiles"])
+def test_cells_are_sorted_once_however_many_indicators_they_have(spark, data_root, name):
+    plan = _plan(SPREAD[name](spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Sort \[cell_id#", plan)) <= 3 and "rank(" not in plan
