@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from gridspark.operators.clean import dedupe_grid
 from gridspark.operators.merge import merge
 from gridspark.plans import features, labels, quality, sketches
 from gridspark.schema import KEY
@@ -63,3 +64,11 @@ def test_sentinel_audit_interpolates_once(spark, data_root):
 def test_cells_are_sorted_once_however_many_indicators_they_have(spark, data_root, name):
     plan = _plan(SPREAD[name](spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"Sort \[cell_id#", plan)) <= 3
+
+
+def test_checking_many_columns_keeps_the_plan_small(spark):
+    columns = [f"v{i}" for i in range(12)]
+    rows = spark.createDataFrame([(DAY, 1.0, 1.0, *[0.5] * 12)], "time timestamp_ntz, lat double, lon double, " + ", ".join(f"{c} double" for c in columns))
+    clean, _ = dedupe_grid(rows, columns, "grid")
+    assert clean._jdf.queryExecution().optimizedPlan().validConstraints().size() < 100
+    assert [tuple(r)[3:] for r in clean.collect()] == [(0.5,) * 12]
