@@ -26,9 +26,9 @@ def test_scans_read_only_the_columns_they_need(spark, data_root):
 
 def test_interpolation_and_ranking_share_one_partitioning_by_cell(spark, data_root):
     plan = _plan(features.obs_weekly_percentiles(spark, f"{data_root}/sf0.001"))
-    windows = plan.count("Window [")
-    shuffles_by_cell = len(re.findall(r"Exchange hashpartitioning\(lat#\d+, lon#\d+", plan))
-    assert windows >= 13 and shuffles_by_cell <= 2
+    assert len(re.findall(r"Window \[[^\n]*windowspecdefinition\(cell_id#", plan)) == 1  # interpolation
+    assert plan.count("FlatMapGroupsInArrow") == 1  # all 13 indicators of a cell are ranked together
+    assert plan.count("Exchange hashpartitioning(cell_id#") == 1 and not re.findall(r"Exchange hashpartitioning\([^\n]*\blat#", plan)
 
 
 def test_ranking_rows_are_scaled_from_one_written_table(spark, data_root):
